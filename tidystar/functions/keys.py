@@ -55,3 +55,21 @@ def occurrence_id(airline_code: Column | str, flight_number: Column | str,
     when = F.coalesce(compact_timestamp(dep), F.lit(UNKNOWN))
     text = F.concat_ws("|", canonical_key(airline_code), canonical_key(flight_number), when)
     return F.substring(text, 1, OCCURRENCE_MAX_CHARS)
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-less timestamp, from its fields only."""
+    c = _col(c)
+    days = F.unix_date(c.cast("date")).cast("bigint")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c).cast("bigint")
+
+
+def from_epoch_seconds(c: Column | str) -> Column:
+    """The zone-less timestamp ``c`` whole seconds after 1970-01-01 (inverse of the above)."""
+    c = _col(c)
+    day = F.date_from_unix_date(F.floor(c / 86400).cast("int"))
+    rest = c - F.floor(c / 86400) * 86400
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rest / 3600).cast("int"),
+                                F.floor((rest % 3600) / 60).cast("int"),
+                                (rest % 60).cast("int"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; also set on the SparkContext.
 
     Lineage is cut with reliable checkpoints or written tables in this folder, which the
-    cluster must make visible to every executor.  The jobs never invent a folder of their own.
+    cluster must make visible to every executor.  Only a local-mode session without the
+    setting (a single machine, as in tests) gets a private temporary folder; on a cluster the
+    setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder")
+        root = tempfile.mkdtemp(prefix="tidystar-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
