@@ -91,21 +91,26 @@ def _distinct_values(df: DataFrame, column: str, fn) -> DataFrame:
 # -- warehouse builds --------------------------------------------------------------------
 
 def ticket_warehouse(spark: SparkSession, source_dir: str) -> WarehouseStore:
-    """The warehouse after every extract file of ``raw_tickets`` is loaded in order.
+    """The warehouse after every extract file of ``raw_tickets`` is loaded in order."""
+    def build():
+        store = WarehouseStore(spark, scratch_path(spark, "tickets-warehouse"))
+        load_batches(store, cleaned_tickets(spark, source_dir))
+        return store
+    return _memo(spark, "warehouse", source_dir, build)
 
-    It is committed in two loads (the earlier half of the files, then the rest), so the
-    stored keys of the first load can be compared with the final ones.
-    """
+
+def two_step_warehouse(spark: SparkSession, source_dir: str) -> WarehouseStore:
+    """The same warehouse committed in two loads: the earlier half of the extract files,
+    then the rest, so the keys stored by the first load can be compared with the final."""
     def build():
         cleaned = cleaned_tickets(spark, source_dir)
-        store = WarehouseStore(spark, scratch_path(spark, "tickets-warehouse"))
+        store = WarehouseStore(spark, scratch_path(spark, "tickets-warehouse-two-step"))
         files = sorted(r[0] for r in cleaned.select("extract_file").distinct().collect())
-        cut = files[len(files) // 2] if files else None
-        if cut is not None:
-            load_batches(store, cleaned.filter(F.col("extract_file") < cut))
+        if files:
+            load_batches(store, cleaned.filter(F.col("extract_file") < files[len(files) // 2]))
         load_batches(store, cleaned)
         return store
-    return _memo(spark, "warehouse", source_dir, build)
+    return _memo(spark, "two-step-warehouse", source_dir, build)
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -339,7 +344,7 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _clean_file_first_version(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     store, _, _ = clean_file_warehouse(spark, source_dir)
-    return store.tables_at(1)
+    return store.tables_at(0)
 
 
 def warehouse_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,9 +405,9 @@ def unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = ticket_warehouse(spark, source_dir)
+    store = two_step_warehouse(spark, source_dir)
     final = store.tables()["dim_airline"].filter(F.col("airline_key") != 0)
-    first = store.tables_at(1)["dim_airline"].select(
+    first = store.tables_at(0)["dim_airline"].select(
         "airline_code", F.col("airline_key").alias("_first_key"))
     return (final.join(first, "airline_code", "left")
             .select("airline_code", "airline_key",

@@ -22,6 +22,9 @@ from tidystar.schemas import (
     WAREHOUSE_SCHEMAS,
 )
 
+# Insert-only dimensions whose members come from small fixed vocabularies at every data size.
+BOUNDED = ("dim_airport", "dim_status", "dim_sale", "dim_airline")
+
 # Natural key columns and surrogate key column of each insert-only dimension.
 INSERT_ONLY = {
     "dim_airport": (("airport_code",), "airport_key"),
@@ -113,7 +116,8 @@ def load_insert_only(stored: DataFrame, rows: DataFrame, table: str) -> DataFram
     nk, key = INSERT_ONLY[table]
     firsts = _members(rows, table).groupBy(*nk).agg(F.min("batch").alias("_first"))
     new = firsts.join(stored.select(*nk), list(nk), "left_anti")
-    keyed = number_rows(new, ["_first", *nk], key, max_key(stored, key), "int")
+    keyed = number_rows(new, ["_first", *nk], key, max_key(stored, key), "int",
+                        bounded=table in BOUNDED)
     return stored.unionByName(keyed.select(*stored.columns))
 
 
@@ -133,7 +137,7 @@ def load_dim_airline(stored: DataFrame, rows: DataFrame) -> DataFrame:
                        F.coalesce("_name", "airline_name").alias("airline_name")))
     new = latest.join(stored.select("airline_code"), "airline_code", "left_anti")
     keyed = number_rows(new, ["_first", "airline_code"], "airline_key",
-                        max_key(stored, "airline_key"), "int")
+                        max_key(stored, "airline_key"), "int", bounded=True)
     return (stored.filter(F.col("airline_key") == 0).unionByName(updated)
             .unionByName(keyed.select("airline_key", "airline_code",
                                       F.col("_name").alias("airline_name"))))

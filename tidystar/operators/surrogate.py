@@ -26,8 +26,16 @@ def max_key(df: DataFrame, key: str) -> int:
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], key: str, start: int,
-                key_type: str = "bigint") -> DataFrame:
-    """``df`` with ``key`` = start + 1, start + 2, ... following ``order``."""
+                key_type: str = "bigint", bounded: bool = False) -> DataFrame:
+    """``df`` with ``key`` = start + 1, start + 2, ... following ``order``.
+
+    ``bounded`` declares that ``df`` can only hold a small, fixed vocabulary (airline codes,
+    airports, statuses, sale combinations), whatever the size of the data; such members are
+    numbered by one window over a single partition, which saves the checkpoint.
+    """
+    if bounded:
+        w = Window.orderBy(*order)
+        return df.withColumn(key, (F.lit(start) + F.row_number().over(w)).cast(key_type))
     checkpoint_root(df.sparkSession)
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)

@@ -97,10 +97,8 @@ def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "ex
     """
     require_columns(cleaned)
     loaded_at = loaded_at or utc_now()
-    store.init()
     pending = cleaned if rerun else cleaned.join(
         store.committed_batches().withColumnRenamed("batch", batch_col), batch_col, "left_anti")
-    pending = pending.checkpoint(eager=True)
     failures = failed_load_report(pending, batch_col).checkpoint(eager=True)
     failed = failures.select(F.col("extract_file").alias(batch_col)).distinct()
     passing = pending.join(failed, batch_col, "left_anti")
@@ -110,6 +108,7 @@ def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "ex
     processed_all = (pending.groupBy(F.col(batch_col).alias("extract_file"))
                      .agg(F.count("*").cast("bigint").alias("processed")))
     if not batches:
+        store.init()
         counters = processed_all.select(
             "extract_file", "processed", *[F.lit(0).cast("bigint").alias(c)
                                            for c in COUNTER_COLUMNS[1:]],
