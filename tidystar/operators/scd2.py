@@ -8,8 +8,10 @@ version starts at t (closing the covering one there, or ending at the next store
 lies before all of them).  Versions are never removed or joined, so the result depends on the
 order batches arrive in, and a late observation can split a stored version.
 
-The merge is exact per passenger and independent across passengers, so the work is grouped by
-passenger id with ``applyInPandas``.  Only passengers present in the loaded batches are
+The merge is exact per passenger and independent across passengers, so observations are
+hash-partitioned by passenger id, sorted inside each partition by (passenger, load order) by
+Spark, and folded in one sequential pass per partition with ``mapInPandas`` (no per-group
+pandas overhead).  Only passengers present in the loaded batches are
 touched; every other stored version passes through unchanged.  Timestamps travel as whole
 epoch seconds computed from their fields, so no session time zone is involved.
 """
@@ -57,57 +59,123 @@ def _age(value) -> int | None:
     return None if value is None or pd.isna(value) else int(value)
 
 
+class _PassengerFold:
+    """Merge state of one passenger: version starts, their attributes and who added them."""
+
+    def __init__(self, pid: str):
+        self.pid = pid
+        self.starts: list[int] = []
+        self.values: dict[int, tuple] = {}
+        self.added_by: dict[int, str | None] = {}
+
+    def stored(self, t: int, attrs: tuple) -> None:
+        """A stored version; stored versions arrive in start order before observations."""
+        self.starts.append(t)
+        self.values[t] = attrs
+        self.added_by[t] = None
+
+    def observe(self, batch: str, t: int, attrs: tuple) -> int:
+        """Apply one observation; return the start of the version covering ``t`` after it."""
+        starts = self.starts
+        j = bisect_right(starts, t)
+        if j and starts[j - 1] == t:           # a version starts here: overwrite it
+            self.values[t] = attrs
+            return t
+        if j and self.values[starts[j - 1]] == attrs:
+            return starts[j - 1]               # covered with equal attributes: no change
+        starts.insert(j, t)                    # new version at t
+        self.values[t] = attrs
+        self.added_by[t] = batch
+        return t
+
+
+def _fold_rows(rows, out: dict[str, list]) -> None:
+    """Fold rows sorted by (passenger, kind, batch, t), appending output rows to ``out``."""
+    current: _PassengerFold | None = None
+
+    def flush(fold: _PassengerFold) -> None:
+        starts = fold.starts
+        for k, start in enumerate(starts):
+            g, a, n = fold.values[start]
+            out["kind"].append("v")
+            out["passenger_id"].append(fold.pid)
+            out["batch"].append(fold.added_by[start])
+            out["t"].append(start)
+            out["next_t"].append(starts[k + 1] if k + 1 < len(starts) else None)
+            out["cover_t"].append(None)
+            out["gender"].append(g)
+            out["age"].append(a)
+            out["nationality"].append(n)
+
+    for pid, kind, batch, t, g, a, n in rows:
+        if current is None or pid != current.pid:
+            if current is not None:
+                flush(current)
+            current = _PassengerFold(pid)
+        attrs = (g, _age(a), n)
+        if kind == 0:
+            current.stored(int(t), attrs)
+            continue
+        cover = current.observe(batch, int(t), attrs)
+        out["kind"].append("l")
+        out["passenger_id"].append(pid)
+        out["batch"].append(batch)
+        out["t"].append(int(t))
+        out["next_t"].append(None)
+        out["cover_t"].append(cover)
+        out["gender"].append(None)
+        out["age"].append(None)
+        out["nationality"].append(None)
+    if current is not None:
+        flush(current)
+
+
+def _frame(out: dict[str, list]) -> pd.DataFrame:
+    return pd.DataFrame({
+        "kind": out["kind"], "passenger_id": out["passenger_id"], "batch": out["batch"],
+        "t": pd.array(out["t"], dtype="Int64"), "next_t": pd.array(out["next_t"], dtype="Int64"),
+        "cover_t": pd.array(out["cover_t"], dtype="Int64"), "gender": out["gender"],
+        "age": pd.array(out["age"], dtype="Int32"), "nationality": out["nationality"]})
+
+
+def _empty_out() -> dict[str, list]:
+    return {f.name: [] for f in FOLD_SCHEMA.fields}
+
+
 def fold_passenger(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one passenger's observations to its stored versions (see the module rule)."""
     pdf = pdf.sort_values(["kind", "batch", "t"], kind="stable")
-    pid = pdf["passenger_id"].iat[0]
-    kinds = pdf["kind"].to_numpy()
-    batches = pdf["batch"].to_numpy(dtype=object)
-    times = pdf["t"].to_numpy()
-    genders = pdf["gender"].to_numpy(dtype=object)
-    ages = [_age(v) for v in pdf["age"].to_numpy(dtype=object)]
-    nations = pdf["nationality"].to_numpy(dtype=object)
-
-    starts: list[int] = []
-    values: dict[int, tuple] = {}
-    added_by: dict[int, str | None] = {}
-    links_b, links_t, links_c = [], [], []
-    for i in range(len(pdf)):
-        t = int(times[i])
-        attrs = (genders[i], ages[i], nations[i])
-        if kinds[i] == 0:                      # stored version, in start order
-            starts.append(t)
-            values[t] = attrs
-            added_by[t] = None
+    out = _empty_out()
+    _fold_rows(pdf[list(_FOLD_INPUT[1:])].assign(kind=pdf["kind"])[
+        ["passenger_id", "kind", "batch", "t", "gender", "age", "nationality"]]
+        .itertuples(index=False, name=None), out)
+    return _frame(out)
+
+
+def fold_partition(batches):
+    """mapInPandas body: rows arrive sorted by (passenger, kind, batch, t); a passenger's rows
+    may span Arrow batches, so the last passenger of a batch is held back until the next."""
+    held: list[tuple] = []
+    for pdf in batches:
+        rows = list(pdf[["passenger_id", "kind", "batch", "t", "gender", "age",
+                         "nationality"]].itertuples(index=False, name=None))
+        if not rows:
             continue
-        j = bisect_right(starts, t)
-        if j and starts[j - 1] == t:           # a version starts here: overwrite it
-            values[t] = attrs
-            cover = t
-        elif j and values[starts[j - 1]] == attrs:
-            cover = starts[j - 1]              # covered with equal attributes: no change
-        else:                                  # new version at t
-            starts.insert(j, t)
-            values[t] = attrs
-            added_by[t] = batches[i]
-            cover = t
-        links_b.append(batches[i])
-        links_t.append(t)
-        links_c.append(cover)
-
-    n_v, n_l = len(starts), len(links_t)
-    nxt = starts[1:] + [None]
-    return pd.DataFrame({
-        "kind": ["v"] * n_v + ["l"] * n_l,
-        "passenger_id": [pid] * (n_v + n_l),
-        "batch": [added_by[s] for s in starts] + links_b,
-        "t": pd.array(starts + links_t, dtype="Int64"),
-        "next_t": pd.array(nxt + [None] * n_l, dtype="Int64"),
-        "cover_t": pd.array([None] * n_v + links_c, dtype="Int64"),
-        "gender": [values[s][0] for s in starts] + [None] * n_l,
-        "age": pd.array([values[s][1] for s in starts] + [None] * n_l, dtype="Int32"),
-        "nationality": [values[s][2] for s in starts] + [None] * n_l,
-    })
+        last = rows[-1][0]
+        cut = len(rows)
+        while cut and rows[cut - 1][0] == last:
+            cut -= 1
+        if cut == 0:
+            held.extend(rows)
+            continue
+        out = _empty_out()
+        _fold_rows(held + rows[:cut], out)
+        held = rows[cut:]
+        yield _frame(out)
+    if held:
+        out = _empty_out()
+        _fold_rows(held, out)
+        yield _frame(out)
 
 
 def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,8 +193,11 @@ def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFra
                                epoch_seconds("valid_from").alias("t"), *ATTRIBUTES)
                .unionByName(obs.select(F.lit(1).alias("kind"), "passenger_id", "batch",
                                        epoch_seconds("t").alias("t"), *ATTRIBUTES)))
-    folded = (fold_in.select(*_FOLD_INPUT).groupBy("passenger_id")
-              .applyInPandas(fold_passenger, FOLD_SCHEMA)
+    parts = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = (fold_in.select(*_FOLD_INPUT)
+              .repartition(parts, "passenger_id")
+              .sortWithinPartitions("passenger_id", "kind", "batch", "t")
+              .mapInPandas(fold_partition, FOLD_SCHEMA)
               .checkpoint(eager=True))
 
     versions = (folded.filter(F.col("kind") == "v").select(
