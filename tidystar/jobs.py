@@ -11,6 +11,7 @@ run the daily load once and point its reports at the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -514,3 +515,21 @@ route_measures = _analytic(analytics.route_measures)
 monthly_airline_measures = _analytic(analytics.monthly_airline_measures)
 approx_total_flights = _analytic(analytics.approx_total_flights)
 approx_flights_by_airline = _analytic(analytics.approx_flights_by_airline)
+
+
+def reference_sql(name: str) -> str | None:
+    """Plain SQL stating what job ``name`` returns, where SQL can state it (``sql/NAME.sql``).
+
+    The SQL reads the landed tables under their own names, so any SQL engine with those
+    tables registered can check the job's result.
+    """
+    path = os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql")
+    if not os.path.exists(path):
+        return None
+    with open(path, encoding="utf-8") as handle:
+        return handle.read()
+
+
+def reference_sql_names() -> list[str]:
+    folder = os.path.join(os.path.dirname(__file__), "sql")
+    return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))
