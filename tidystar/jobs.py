@@ -21,7 +21,7 @@ from tidystar.functions import parse, text
 from tidystar.functions.keys import date_key, effective_time, occurrence_id
 from tidystar.operators import analytics, profiling, validation
 from tidystar.operators.cleaning import (
-    clean_customers as clean_customer_rows, clean_tickets, drop_duplicates as drop_dup_rows,
+    clean_customers as clean_customer_rows, drop_duplicates as drop_dup_rows,
     fill_labels as fill_label_rows, fill_zero as fill_zero_rows,
 )
 from tidystar.operators.conform import (
@@ -79,9 +79,11 @@ def exported_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned ticket rows, computed once per session and source folder."""
+    """Cleaned ticket rows (with their row audit written alongside), computed once per
+    session and source folder."""
     return _memo(spark, "cleaned", source_dir,
-                 lambda: clean_tickets(raw_tickets(spark, source_dir)).checkpoint(eager=True))
+                 lambda: run_ticket_cleaning(raw_tickets(spark, source_dir),
+                                             scratch_path(spark, "ticket-cleaning")))
 
 
 def _distinct_values(df: DataFrame, column: str, fn) -> DataFrame:
@@ -202,8 +204,7 @@ def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- ticket cleaning ---------------------------------------------------------------------
 
 def clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_ticket_cleaning(raw_tickets(spark, source_dir),
-                               scratch_path(spark, "ticket-cleaning"))
+    return cleaned_tickets(spark, source_dir)
 
 
 def flight_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
