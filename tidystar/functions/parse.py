@@ -18,7 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+    """Digits captured by group ``idx`` as an int.  Only evaluate it under a match of
+    ``pattern`` (the group is then digits): casting an empty string would take Spark's
+    slow error path."""
+    return F.regexp_extract(c, pattern, idx).cast("int")
 
 
 def _date_from(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
@@ -54,29 +57,31 @@ _TS_YMD_HMS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 _TS_YMD_HM = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 
 
-def _ts(c: Column, pattern: str, y: int, mo: int, d: int, h: Column, mi: int,
-        s: int | None) -> Column:
-    sec = F.lit(0) if s is None else _group(c, pattern, s)
-    built = F.try_make_timestamp_ntz(
-        _group(c, pattern, y), _group(c, pattern, mo), _group(c, pattern, d),
-        h, _group(c, pattern, mi), sec)
-    return F.when(c.rlike(pattern), built)
-
-
 def parse_timestamp(c: Column | str) -> Column:
     """Zone-less timestamp from the four known layouts; anything else gives null."""
-    c = normalize_whitespace(c)
-    hour12 = _group(c, _TS_MDY_12H, 4)
+    return parse_normalized_timestamp(normalize_whitespace(c))
+
+
+def parse_normalized_timestamp(c: Column | str) -> Column:
+    """:func:`parse_timestamp` for text whose white space is already normalised.
+
+    Each layout is recognised by one pattern test and rewritten by one replacement into
+    ``yyyy-M-d H:m[:s]`` text, which casts to a zone-less timestamp (impossible dates give
+    null).  The 12-hour layout is read at midnight and its hour added as an interval.
+    """
+    c = _col(c)
+    iso = "timestamp_ntz"
+    day_first = F.regexp_replace(c, _TS_DMY, "$3-$2-$1 $4:$5").try_cast(iso)
+    hour12 = F.regexp_extract(c, _TS_MDY_12H, 4).cast("int")
     is_pm = F.upper(F.regexp_extract(c, _TS_MDY_12H, 6)) == F.lit("PM")
     # 12-hour clock: hours 1..12 only; 12 AM is midnight and 12 PM is noon.
     hour24 = F.when((hour12 >= 1) & (hour12 <= 12),
                     F.when(is_pm, hour12 % 12 + 12).otherwise(hour12 % 12))
-    return F.coalesce(
-        _ts(c, _TS_DMY, 3, 2, 1, _group(c, _TS_DMY, 4), 5, None),
-        _ts(c, _TS_MDY_12H, 3, 1, 2, hour24, 5, None),
-        _ts(c, _TS_YMD_HMS, 1, 2, 3, _group(c, _TS_YMD_HMS, 4), 5, 6),
-        _ts(c, _TS_YMD_HM, 1, 2, 3, _group(c, _TS_YMD_HM, 4), 5, None),
-    )
+    midnight = F.regexp_replace(c, _TS_MDY_12H, "$3-$1-$2 0:$5").try_cast(iso)
+    month_first = midnight + F.make_dt_interval(F.lit(0), hour24)
+    return (F.when(c.rlike(_TS_DMY), day_first)
+            .when(c.rlike(_TS_MDY_12H), month_first)
+            .when(c.rlike(_TS_YMD_HMS) | c.rlike(_TS_YMD_HM), c.try_cast(iso)))
 
 
 # Exported cleaned files write timestamps as 'yyyy-MM-dd HH:mm:ss'; minutes-only and bare
@@ -88,8 +93,8 @@ def parse_export_timestamp(c: Column | str) -> Column:
     c = _col(c)
 
     def part(i: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(c, _EXPORT_TS, i), F.lit("")).try_cast("int"),
-                          F.lit(0))
+        text = F.regexp_extract(c, _EXPORT_TS, i)
+        return F.when(text != "", text.cast("int")).otherwise(F.lit(0))
 
     built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     return F.when(c.rlike(_EXPORT_TS), built)
@@ -102,7 +107,7 @@ def parse_money(c: Column | str) -> Column:
     """Commas become points, everything but digits, points and minus signs is dropped, and
     what is left must be one decimal literal (no thousands separators)."""
     kept = F.regexp_replace(F.translate(_col(c), ",", "."), r"[^0-9.\-]", "")
-    return F.when(kept.rlike(_MONEY_LITERAL), kept.try_cast("double"))
+    return F.when(kept.rlike(_MONEY_LITERAL), kept.cast("double"))
 
 
 _DECIMAL_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -114,10 +119,16 @@ def coerce_numeric(c: Column | str) -> Column:
     Spark's own cast would also accept ``12d``, ``NaN``, ``Infinity`` and hexadecimal text, so
     the literal is checked first; a literal too large for a double gives null too.
     """
-    stripped = strip_whitespace(c)
-    value = stripped.try_cast("double")
-    return F.when(stripped.rlike(_DECIMAL_LITERAL) & ~F.isnan(value)
-                  & (F.abs(value) < F.lit(float("inf"))), value)
+    return coerce_stripped_numeric(strip_whitespace(c))
+
+
+def coerce_stripped_numeric(c: Column | str) -> Column:
+    """:func:`coerce_numeric` for text already stripped of surrounding white space."""
+    stripped = _col(c)
+    # The literal check guards the cast, so junk text never reaches Spark's error path; an
+    # overflowing literal such as 1e400 casts to infinity and is dropped.
+    value = F.when(stripped.rlike(_DECIMAL_LITERAL), stripped.cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 _WHOLE_TEXT = r"^[+-]?\d+(\.0*)?$"
@@ -130,6 +141,7 @@ def whole_number(c: Column | str) -> Column:
     literals such as ``1e3`` go through the double value.
     """
     stripped = strip_whitespace(c)
+    # Up to 18 digits always fit a 64-bit integer; longer digit strings go through try_cast.
     exact = F.regexp_replace(stripped, r"\.0*$", "").try_cast("bigint")
     as_double = coerce_numeric(c)
     via_double = F.when((as_double == F.floor(as_double))

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F.
 WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
 _WS_RUN = r"(?U)" + WHITESPACE_CLASS + "+"
-_WS_EDGES = r"(?U)^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
-_WS_ONLY = r"(?U)^" + WHITESPACE_CLASS + "*$"
+# The same characters listed one by one (Unicode White_Space plus U+001C..U+001F), for
+# ``trim`` with a character set, which strips the ends without a regular expression.
+WHITESPACE_CHARS = "".join(chr(c) for c in (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 UNKNOWN = "UNKNOWN"
 
@@ -33,13 +36,13 @@ def normalize_whitespace(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, keeping inner white space as it is."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the value is null or made only of white space (the empty string included)."""
     c = _col(c)
-    return c.isNull() | c.rlike(_WS_ONLY)
+    return c.isNull() | (strip_whitespace(c) == F.lit(""))
 
 
 def standardize_code(c: Column | str) -> Column:

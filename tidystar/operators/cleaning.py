@@ -12,9 +12,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidystar.functions.parse import coerce_numeric, parse_date, parse_money, parse_timestamp
+from tidystar.functions.parse import (
+    coerce_stripped_numeric, parse_date, parse_money, parse_normalized_timestamp,
+)
 from tidystar.functions.text import (
-    expand_labels, recode_synonyms, standardize_code, title_case,
+    expand_labels, normalize_whitespace, recode_synonyms, standardize_code, strip_whitespace,
+    title_case,
 )
 from tidystar.schemas import (
     CODE_COLUMNS, CUSTOMER_COLUMNS, FILLED_CODE_COLUMNS, LANDING_COLUMNS, NUMERIC_COLUMNS,
@@ -67,7 +70,18 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 def standardize_tickets(raw: DataFrame) -> DataFrame:
     """Typed ticket rows: codes upper-cased, names title-cased, gender recoded, timestamps,
-    money and numbers parsed; identifiers, seat and landing columns pass unchanged."""
+    money and numbers parsed; identifiers, seat and landing columns pass unchanged.
+
+    Timestamp text is normalised and numeric text stripped in a first projection, because
+    each parser refers to its input many times; Spark keeps the two projections apart
+    (it does not inline an expensive expression used more than once) and so computes the
+    normalised text once per value.
+    """
+    landing = [c for c in LANDING_COLUMNS if c in raw.columns]
+    pre = raw.select(*[
+        (normalize_whitespace(c) if c in TIMESTAMP_COLUMNS
+         else strip_whitespace(c) if c in NUMERIC_COLUMNS else F.col(c)).alias(c)
+        for c in TICKET_COLUMNS + tuple(landing)])
     exprs = {}
     for c in TICKET_COLUMNS + LANDING_COLUMNS:
         if c in CODE_COLUMNS:
@@ -79,15 +93,14 @@ def standardize_tickets(raw: DataFrame) -> DataFrame:
         elif c == "passenger_gender":
             exprs[c] = recode_synonyms(c)
         elif c in TIMESTAMP_COLUMNS:
-            exprs[c] = parse_timestamp(c)
+            exprs[c] = parse_normalized_timestamp(c)
         elif c == "ticket_price":
             exprs[c] = parse_money(c)
         elif c in NUMERIC_COLUMNS:
-            exprs[c] = coerce_numeric(c)
+            exprs[c] = coerce_stripped_numeric(c)
         else:
             exprs[c] = F.col(c)
-    landing = [c for c in LANDING_COLUMNS if c in raw.columns]
-    return raw.select(*[exprs[c].alias(c) for c in TICKET_COLUMNS + tuple(landing)])
+    return pre.select(*[exprs[c].alias(c) for c in TICKET_COLUMNS + tuple(landing)])
 
 
 def clean_tickets(raw: DataFrame) -> DataFrame:
