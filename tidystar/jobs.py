@@ -35,7 +35,7 @@ from tidystar.schemas import (
     CUSTOMER_COLUMNS, RESTORED_NUMERIC_COLUMNS, TICKET_COLUMNS, TIMESTAMP_COLUMNS,
     UNKNOWN, WAREHOUSE_TABLES,
 )
-from tidystar.session import scratch_path, use_utc
+from tidystar.session import materialize, scratch_path, use_utc
 from tidystar.sources.csv_files import read_csv_strings, write_csv
 from tidystar.sources.jdbc import export_tables
 from tidystar.sources.landing import read_landed, read_table
@@ -134,9 +134,10 @@ def clean_file_warehouse(spark: SparkSession, source_dir: str):
         root = scratch_path(spark, "clean-file-warehouse")
         exported = exported_tickets(spark, source_dir)
         first = run_clean_file_load(exported, root, CLEAN_FILE_BATCH)
-        first_counts = first.counters.checkpoint(eager=True)
+        first_counts = materialize(first.counters, "clean-file-counters")
         second = run_clean_file_load(exported, root, CLEAN_FILE_BATCH, rerun=True)
-        return WarehouseStore(spark, root), first_counts, second.counters.checkpoint(eager=True)
+        return (WarehouseStore(spark, root), first_counts,
+                materialize(second.counters, "clean-file-rerun-counters"))
     return _memo(spark, "clean-file", source_dir, build)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from tidystar.functions.keys import OPEN_END, epoch_seconds, from_epoch_seconds, ts_literal
 from tidystar.operators.surrogate import max_key, number_rows
 from tidystar.schemas import UNKNOWN
+from tidystar.session import materialize
 
 ATTRIBUTES = ("gender", "age", "nationality")
 
@@ -197,8 +198,8 @@ def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFra
     folded = (fold_in.select(*_FOLD_INPUT)
               .repartition(parts, "passenger_id")
               .sortWithinPartitions("passenger_id", "kind", "batch", "t")
-              .mapInPandas(fold_partition, FOLD_SCHEMA)
-              .checkpoint(eager=True))
+              .mapInPandas(fold_partition, FOLD_SCHEMA))
+    folded = materialize(folded, "passenger-fold")
 
     versions = (folded.filter(F.col("kind") == "v").select(
         "passenger_id", F.col("batch").alias("_added_by"), F.col("t").alias("_from_s"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tidystar.session import checkpoint_root
@@ -38,8 +39,12 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], key: str, start: i
         return df.withColumn(key, (F.lit(start) + F.row_number().over(w)).cast(key_type))
     checkpoint_root(df.sparkSession)
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-               .checkpoint(eager=True))
+    # Persisted first, so writing the checkpoint reuses the sorted blocks instead of
+    # computing the plan a second time; the checkpoint keeps partitions and their order.
+    sorted_rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     located = ordered.withColumns({
         "_part": F.spark_partition_id(),
         "_row": F.monotonically_increasing_id(),

@@ -12,6 +12,7 @@ from tidystar.operators.conform import restore_types
 from tidystar.operators.profiling import row_audit
 from tidystar.operators.validation import require_columns
 from tidystar.plans.warehouse_load import LoadResult, load_batches
+from tidystar.session import materialize
 from tidystar.sources.csv_files import write_csv
 from tidystar.sources.warehouse_store import WarehouseStore
 
@@ -19,10 +20,10 @@ from tidystar.sources.warehouse_store import WarehouseStore
 def run_ticket_cleaning(raw: DataFrame, report_folder: str | None = None) -> DataFrame:
     """Clean ticket rows and keep the before/after row audit next to them.
 
-    The cleaned rows are checkpointed (written once) because every later step reads them.
+    The cleaned rows are written once because every later step reads them.
     """
     require_columns(raw)
-    cleaned = clean_tickets(raw).checkpoint(eager=True)
+    cleaned = materialize(clean_tickets(raw), "cleaned-tickets")
     if report_folder:
         audit = row_audit({"before": raw, "after": cleaned})
         audit.coalesce(1).write.mode("overwrite").parquet(f"{report_folder}/row_audit")
@@ -66,6 +67,8 @@ def run_clean_file_load(exported: DataFrame, warehouse_root: str, batch_name: st
     """
     require_columns(exported)
     typed = restore_types(exported).withColumn("extract_file", F.lit(batch_name))
-    typed = typed.withColumn("record_id", F.col("record_id").cast("string"))
+    # Written once: validation, the dimensions and the facts all read the typed batch.
+    typed = materialize(typed.withColumn("record_id", F.col("record_id").cast("string")),
+                        "typed-batch")
     store = WarehouseStore(exported.sparkSession, warehouse_root)
     return load_batches(store, typed, "extract_file", loaded_at, rerun)

@@ -31,6 +31,7 @@ from tidystar.operators.scd2 import merge_history, observations
 from tidystar.operators.validation import (
     ValidationError, failed_load_report, require_columns,
 )
+from tidystar.session import materialize
 from tidystar.sources.warehouse_store import VersionWriter, WarehouseStore
 
 COUNTER_COLUMNS = ("processed", "inserted", "updated", "verified")
@@ -55,7 +56,7 @@ def apply_batches(state: dict[str, DataFrame], rows: DataFrame, writer: VersionW
     Returns the new tables (read back from ``writer``) and the keyed batch rows, one per
     record id, whose ``batch`` column names the last batch that carried it.
     """
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, "load-rows")
     new: dict[str, DataFrame] = {}
     new["dim_date"] = writer.write("dim_date", load_dim_date(state["dim_date"], rows))
     new["dim_airline"] = writer.write("dim_airline", load_dim_airline(state["dim_airline"], rows))
@@ -99,7 +100,7 @@ def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "ex
     loaded_at = loaded_at or utc_now()
     pending = cleaned if rerun else cleaned.join(
         store.committed_batches().withColumnRenamed("batch", batch_col), batch_col, "left_anti")
-    failures = failed_load_report(pending, batch_col).checkpoint(eager=True)
+    failures = materialize(failed_load_report(pending, batch_col), "load-failures")
     failed = failures.select(F.col("extract_file").alias(batch_col)).distinct()
     passing = pending.join(failed, batch_col, "left_anti")
     rows = prepare_load_rows(passing, batch_col)
@@ -118,7 +119,8 @@ def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "ex
     state = store.tables()
     writer = store.begin()
     new, _ = apply_batches(state, rows, writer, loaded_at)
-    counts = reconcile(rows, state["fact_ticket"], new["fact_ticket"]).checkpoint(eager=True)
+    counts = materialize(reconcile(rows, state["fact_ticket"], new["fact_ticket"]),
+                         "load-counters")
     bad = counts.filter(F.col("verified") != F.col("processed")).limit(5).collect()
     if bad:
         raise ValidationError(f"load reconciliation failed for {[r[0] for r in bad]}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone so that no zone-less value crosses a daylight-saving gap."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like a checkpoint does, but in a single job: a reliable checkpoint
+    of an unpersisted plan computes the plan twice.  Row and partition order are not kept.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
