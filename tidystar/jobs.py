@@ -457,6 +457,11 @@ def scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.passenger_history(warehouse_tables(spark, source_dir))
 
 
+def passenger_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every passenger version with its version number, single-version passengers included."""
+    return analytics.passenger_history(warehouse_tables(spark, source_dir), min_versions=1)
+
+
 def current_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.current_passengers(warehouse_tables(spark, source_dir))
 

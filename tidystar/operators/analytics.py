@@ -200,20 +200,38 @@ def passenger_as_of(t: Tables, instant: dt.datetime) -> DataFrame:
             .select("passenger_id", "gender", "age", "nationality", "valid_from", "valid_to"))
 
 
+def number_within(df: DataFrame, key: str, order: str, bucket: Column, name: str) -> DataFrame:
+    """``name`` = 1, 2, ... over the rows of each ``key`` in ``order``, without putting a
+    whole key into one task: rows are numbered inside (key, bucket) groups, and each group
+    is offset by the row counts of the key's earlier buckets (one small row per group).
+    ``bucket`` must not decrease as ``order`` grows."""
+    grouped = df.withColumn("_bucket", bucket)
+    counts = grouped.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_bucket",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(order)
+    return (grouped.join(offsets, [key, "_bucket"])
+            .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+            .drop("_bucket", "_offset"))
+
+
 def passenger_history(t: Tables, min_versions: int = 2) -> DataFrame:
     """Versions of passengers with at least ``min_versions`` versions, numbered in time order.
 
-    The version number is a row number over each passenger's versions; passengers are first
-    narrowed by a count (partial aggregation) so only multi-version histories are windowed.
+    Passengers are first narrowed by a count (partial aggregation); version numbers are
+    counted per passenger and day of ``valid_from``, so a passenger with a very long history
+    is spread over many tasks.
     """
     dim = t["dim_passenger"].filter(F.col("passenger_id") != UNKNOWN)
     many = (dim.groupBy("passenger_id").count().filter(F.col("count") >= min_versions)
             .select("passenger_id"))
-    w = Window.partitionBy("passenger_id").orderBy("valid_from")
-    return (dim.join(many, "passenger_id", "left_semi")
-            .withColumn("version_number", F.row_number().over(w).cast("int"))
-            .select("passenger_id", "version_number", "valid_from", "valid_to", "is_current",
-                    "gender", "age", "nationality"))
+    versions = dim.join(many, "passenger_id", "left_semi")
+    numbered = number_within(versions, "passenger_id", "valid_from",
+                             F.to_date("valid_from"), "version_number")
+    return numbered.select("passenger_id", "version_number", "valid_from", "valid_to",
+                           "is_current", "gender", "age", "nationality")
 
 
 def fact_with_natural_keys(t: Tables) -> DataFrame:
