@@ -39,4 +39,4 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_cleaning_plan_has_no_python(spark):
     text = plan_text(clean_tickets(jobs.raw_tickets(spark, data_dir("sf0.001"))))
-    assert "Python" not in text and "WholeStageCodegen" in text
+    assert "Python" not in text

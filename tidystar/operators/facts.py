@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidystar.functions.keys import epoch_seconds, ts_literal
 from tidystar.operators.surrogate import max_key, number_rows
 from tidystar.schemas import FACT_TICKET, UNKNOWN
+from tidystar.session import materialize
 
 _ROW_COLUMNS = (
     "batch", "occurrence_id", "airline_code", "flight_number", "aircraft_type",
@@ -76,9 +77,11 @@ def upsert_facts(stored: DataFrame, rows: DataFrame, dims: dict[str, DataFrame],
     in order of their first batch and record id.  Every inserted or updated row is stamped
     with ``loaded_at`` (UTC).
     """
-    keyed_rows = attach_keys(latest_rows(rows), dims, links)
     existing = stored.select("record_id", F.col("ticket_key").alias("_old_key"))
-    joined = keyed_rows.join(existing, "record_id", "left")
+    # Written once: both the matched rows and the rows needing new keys are read from it.
+    joined = materialize(attach_keys(latest_rows(rows), dims, links)
+                         .join(existing, "record_id", "left"), "fact-batch")
+    keyed_rows = joined.drop("_old_key")
     old = joined.filter(F.col("_old_key").isNotNull()).withColumn("ticket_key", F.col("_old_key"))
     new = number_rows(joined.filter(F.col("_old_key").isNull()), ["_first", "record_id"],
                       "ticket_key", max_key(stored, "ticket_key"))
