@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tidystar.functions.keys import OPEN_END, epoch_seconds, from_epoch_seconds, ts_literal
 from tidystar.operators.surrogate import max_key, number_rows
 from tidystar.schemas import UNKNOWN
-from tidystar.session import materialize
+from tidystar.session import materialize, ship_package
 
 ATTRIBUTES = ("gender", "age", "nationality")
 
@@ -194,6 +194,7 @@ def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFra
                                epoch_seconds("valid_from").alias("t"), *ATTRIBUTES)
                .unionByName(obs.select(F.lit(1).alias("kind"), "passenger_id", "batch",
                                        epoch_seconds("t").alias("t"), *ATTRIBUTES)))
+    ship_package(obs.sparkSession)
     parts = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = (fold_in.select(*_FOLD_INPUT)
               .repartition(parts, "passenger_id")
