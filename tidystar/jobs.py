@@ -64,16 +64,19 @@ def _memo(spark: SparkSession, kind: str, source_dir: str, build):
 # -- inputs ------------------------------------------------------------------------------
 
 def raw_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed ticket rows with missing-value tokens turned into nulls."""
     _prepare(spark)
     return read_landed(spark, source_dir, "raw_tickets")
 
 
 def raw_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed customer rows with missing-value tokens turned into nulls."""
     _prepare(spark)
     return read_landed(spark, source_dir, "raw_customers")
 
 
 def exported_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An already cleaned ticket export, read as text, tokens turned into nulls."""
     _prepare(spark)
     return read_landed(spark, source_dir, "clean_ticket_export")
 
@@ -117,6 +120,7 @@ def two_step_warehouse(spark: SparkSession, source_dir: str) -> WarehouseStore:
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The eight tables of the warehouse built from ``raw_tickets``."""
     return ticket_warehouse(spark, source_dir).tables()
 
 
@@ -144,126 +148,151 @@ def clean_file_warehouse(spark: SparkSession, source_dir: str):
 # -- customers ---------------------------------------------------------------------------
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer cleaning job: cleaned rows, with reports and a CSV export written."""
     result = run_customer_cleaning(raw_customers(spark, source_dir),
                                    scratch_path(spark, "customers"))
     return result.cleaned
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customers written as a headered UTF-8 CSV folder and read back as text."""
     folder = scratch_path(spark, "customers-csv")
     write_csv(clean_customer_rows(raw_customers(spark, source_dir)), folder)
     return read_csv_strings(spark, folder, tokens=("",))
 
 
 def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing (null or white-space-only) cells per customer column, largest first."""
     return profiling.profile_missing(raw_customers(spark, source_dir))
 
 
 def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and exact-repeat counts of the raw customer and ticket tables."""
     return profiling.profile_duplicates({
         "raw_customers": raw_customers(spark, source_dir),
         "raw_tickets": raw_tickets(spark, source_dir)})
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer column: missing counts and types before and after cleaning."""
     raw = raw_customers(spark, source_dir)
     return profiling.quality_report(raw.select(*CUSTOMER_COLUMNS), clean_customer_rows(raw))
 
 
 def row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer row counts and duplicate counts before and after cleaning."""
     raw = raw_customers(spark, source_dir)
     return profiling.row_audit({"before": raw, "after": clean_customer_rows(raw)})
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twenty customer rows of each stage, in a stated order."""
     raw = raw_customers(spark, source_dir)
     return profiling.preview_rows({"before": raw, "after": clean_customer_rows(raw)},
                                   CUSTOMER_COLUMNS, 20)
 
 
 def drop_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct raw customer row (no other cleaning)."""
     return drop_dup_rows(raw_customers(spark, source_dir).select(*CUSTOMER_COLUMNS))
 
 
 def fill_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer text with missing values replaced by per-column labels."""
     raw = raw_customers(spark, source_dir)
     return fill_label_rows(raw).select("customer_id", "name", "gender", "city", "category")
 
 
 def title_case_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw customer name and its title-cased form."""
     return _distinct_values(raw_customers(spark, source_dir), "name", text.title_case)
 
 
 def expand_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw customer gender and its expanded Spanish label."""
     return _distinct_values(raw_customers(spark, source_dir), "gender", text.expand_labels)
 
 
 def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw signup date and the date it parses to."""
     return _distinct_values(raw_customers(spark, source_dir), "signup_date", parse.parse_date)
 
 
 # -- ticket cleaning ---------------------------------------------------------------------
 
 def clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned, typed and de-duplicated ticket rows (row audit written alongside)."""
     return cleaned_tickets(spark, source_dir)
 
 
 def flight_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ticket column: missing counts and types of raw versus cleaned rows."""
     return profiling.quality_report(raw_tickets(spark, source_dir),
                                     cleaned_tickets(spark, source_dir))
 
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw ticket column: position, type, non-null count and total rows."""
     df = profiling.profile_schema(raw_tickets(spark, source_dir))
     return df.select("column_name", F.col("position").cast("int"), "data_type", "non_null",
                      "total_rows")
 
 
 def normalize_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw airline name with its white space normalised."""
     return _distinct_values(raw_tickets(spark, source_dir), "airline_name",
                             text.normalize_whitespace)
 
 
 def standardize_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw status and its standardised code."""
     return _distinct_values(raw_tickets(spark, source_dir), "status", text.standardize_code)
 
 
 def recode_synonyms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw passenger gender and its one-letter code."""
     return _distinct_values(raw_tickets(spark, source_dir), "passenger_gender",
                             text.recode_synonyms)
 
 
 def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw departure time and the zone-less timestamp it parses to."""
     return _distinct_values(raw_tickets(spark, source_dir), "departure_datetime",
                             parse.parse_timestamp)
 
 
 def parse_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw ticket price and the number it parses to."""
     return _distinct_values(raw_tickets(spark, source_dir), "ticket_price", parse.parse_money)
 
 
 def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw passenger age and its plain numeric value."""
     return _distinct_values(raw_tickets(spark, source_dir), "passenger_age",
                             parse.coerce_numeric)
 
 
 def canonical_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw passenger id and its canonical natural key."""
     return _distinct_values(raw_tickets(spark, source_dir), "passenger_id", text.canonical_key)
 
 
 def fill_zero(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned tickets' bag counts with missing values set to zero."""
     cleaned = cleaned_tickets(spark, source_dir)
     return fill_zero_rows(cleaned, ["bags_total", "bags_checked"]).select(
         "record_id", "extract_file", "bags_total", "bags_checked")
 
 
 def effective_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each cleaned ticket's passenger attributes take effect."""
     return cleaned_tickets(spark, source_dir).select(
         "record_id", "extract_file",
         effective_time("booking_datetime", "departure_datetime").alias("effective_time"))
 
 
 def occurrence_id_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flight-occurrence identifier of each cleaned ticket."""
     return cleaned_tickets(spark, source_dir).select(
         "record_id", "extract_file",
         occurrence_id("airline_code", "flight_number", "departure_datetime")
@@ -271,6 +300,7 @@ def occurrence_id_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """yyyymmdd date keys of each cleaned ticket's three timestamps."""
     return cleaned_tickets(spark, source_dir).select(
         "record_id", "extract_file",
         date_key("departure_datetime").alias("departure_date_key"),
@@ -279,12 +309,14 @@ def date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned ticket measures conformed to the warehouse column types."""
     return conform_rows(cleaned_tickets(spark, source_dir)).select(
         "record_id", "extract_file", "duration_min", "delay_min", "passenger_age",
         "bags_total", "bags_checked", "price", "price_usd", "seat")
 
 
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each required ticket column is present in each ticket table."""
     rows = []
     for table in ("raw_tickets", "clean_ticket_export"):
         columns = read_table(spark, source_dir, table).columns
@@ -293,22 +325,27 @@ def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_business_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record ids that are null, not whole numbers or shared within a file."""
     return validation.check_business_key(cleaned_tickets(spark, source_dir))
 
 
 def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file, rows breaking the warehouse business rules."""
     return validation.check_rules(cleaned_tickets(spark, source_dir))
 
 
 def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file, values too long or out of range for their columns."""
     return validation.check_domains(cleaned_tickets(spark, source_dir))
 
 
 def failed_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every validation that rejects each extract file."""
     return validation.failed_load_report(cleaned_tickets(spark, source_dir))
 
 
 def restore_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned export re-typed from text."""
     return restore_rows(exported_tickets(spark, source_dir)).select(
         "record_id", *TIMESTAMP_COLUMNS, *RESTORED_NUMERIC_COLUMNS)
 
@@ -316,6 +353,7 @@ def restore_types(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- warehouse loads ---------------------------------------------------------------------
 
 def flight_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily ticket job over every extract file: load counters per file."""
     raw = raw_tickets(spark, source_dir)
     result = run_flight_etl(raw, scratch_path(spark, "flight-etl-warehouse"),
                             scratch_path(spark, "flight-etl-export"))
@@ -324,6 +362,7 @@ def flight_etl(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The final fact table with natural keys, after loading every extract file."""
     t = warehouse_tables(spark, source_dir)
     return analytics.fact_with_natural_keys(t).select(
         "record_id", "occurrence_id", "airline_code", "flight_number", "aircraft_type",
@@ -334,11 +373,13 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_clean_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load counters of the cleaned export loaded into an empty warehouse."""
     _, first, _ = clean_file_warehouse(spark, source_dir)
     return first.select("processed", "inserted", "updated", "verified", "loaded")
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load counters of the cleaned export's load and of its immediate rerun."""
     _, first, second = clean_file_warehouse(spark, source_dir)
     cols = ["processed", "inserted", "updated", "verified"]
     return (first.select(F.lit(1).alias("run"), *cols)
@@ -351,6 +392,7 @@ def _clean_file_first_version(spark: SparkSession, source_dir: str) -> dict[str,
 
 
 def warehouse_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the eight stored tables after the cleaned export's load."""
     tables = _clean_file_first_version(spark, source_dir)
     counts = [tables[t].agg(F.count("*").alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in WAREHOUSE_TABLES]
@@ -361,28 +403,34 @@ def warehouse_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def jdbc_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored tables written to a private relational database and counted back."""
     return export_tables(_clean_file_first_version(spark, source_dir))
 
 
 def scd2_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passenger versions built from the cleaned export loaded into an empty warehouse."""
     dim = _clean_file_first_version(spark, source_dir)["dim_passenger"]
     return dim.filter(F.col("passenger_key") != 0)
 
 
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows assembled from the cleaned export loaded into an empty warehouse."""
     fact = _clean_file_first_version(spark, source_dir)["fact_ticket"]
     return fact.drop("ticket_key", "loaded_at")
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate key values per primary and natural key of the warehouse."""
     return validation.check_unique(warehouse_tables(spark, source_dir))
 
 
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose dimension key has no dimension row, per foreign key."""
     return validation.check_references(warehouse_tables(spark, source_dir))
 
 
 def unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The key-0 member of each dimension and its natural key."""
     t = warehouse_tables(spark, source_dir)
     natural = {
         "dim_airline": F.col("airline_code"),
@@ -408,6 +456,7 @@ def unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final airline keys and whether each equals the key of the first load."""
     store = two_step_warehouse(spark, source_dir)
     final = store.tables()["dim_airline"].filter(F.col("airline_key") != 0)
     first = store.tables_at(0)["dim_airline"].select(
@@ -419,41 +468,50 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension after every extract file is loaded."""
     return warehouse_tables(spark, source_dir)["dim_date"]
 
 
 def scd1_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 1 airline dimension after every extract file is loaded."""
     return warehouse_tables(spark, source_dir)["dim_airline"]
 
 
 def dim_insert_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The insert-only status dimension after every extract file is loaded."""
     return warehouse_tables(spark, source_dir)["dim_status"]
 
 
 def dim_role_playing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport dimension serving origin and destination roles."""
     return warehouse_tables(spark, source_dir)["dim_airport"]
 
 
 def dim_composite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flight dimension keyed by flight number and aircraft type."""
     return warehouse_tables(spark, source_dir)["dim_flight"]
 
 
 def dim_junk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sale-detail junk dimension of observed combinations."""
     return warehouse_tables(spark, source_dir)["dim_sale"]
 
 
 def scd2_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One passenger observation per extract file, passenger and effective time."""
     obs = observations(loaded_rows(spark, source_dir))
     return obs.select(F.col("batch").alias("extract_file"), "passenger_id", "t", "gender",
                       "age", "nationality")
 
 
 def scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 2 passenger dimension after every extract file is merged in order."""
     dim = warehouse_tables(spark, source_dir)["dim_passenger"]
     return dim.filter(F.col("passenger_key") != 0)
 
 
 def scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version histories of passengers with two or more versions."""
     return analytics.passenger_history(warehouse_tables(spark, source_dir))
 
 
@@ -463,14 +521,17 @@ def passenger_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each passenger's current version and number of versions."""
     return analytics.current_passengers(warehouse_tables(spark, source_dir))
 
 
 def passenger_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passenger attributes as they stood at the reporting instant."""
     return analytics.passenger_as_of(warehouse_tables(spark, source_dir), AS_OF_INSTANT)
 
 
 def lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension lookup, the number of facts with the unknown key."""
     fact = warehouse_tables(spark, source_dir)["fact_ticket"]
     keys = ("airline_key", "flight_key", "origin_key", "destination_key", "status_key",
             "sale_key")
@@ -481,6 +542,7 @@ def lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The passenger version each fact is linked to, as of its load."""
     t = warehouse_tables(spark, source_dir)
     versions = t["dim_passenger"].select(
         "passenger_key", "passenger_id",
@@ -493,6 +555,7 @@ def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact's ticket key, number of loads and last loading file."""
     fact = warehouse_tables(spark, source_dir)["fact_ticket"]
     loads = (loaded_rows(spark, source_dir).groupBy("record_id")
              .agg(F.countDistinct("batch").cast("int").alias("loads"),
@@ -538,5 +601,6 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     folder = os.path.join(os.path.dirname(__file__), "sql")
     return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))

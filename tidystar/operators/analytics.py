@@ -30,10 +30,12 @@ def _half_up(c: Column, scale: int, precision: int) -> Column:
 
 
 def total_flights(t: Tables) -> DataFrame:
+    """Distinct flight occurrences over all facts."""
     return t["fact_ticket"].agg(F.count_distinct("occurrence_id").alias("total_flights"))
 
 
 def flights_by_airline(t: Tables) -> DataFrame:
+    """Distinct flight occurrences per airline code and current name, most first."""
     fact = t["fact_ticket"].select("airline_key", "occurrence_id")
     return (fact.join(t["dim_airline"], "airline_key")
             .groupBy("airline_code", "airline_name")
@@ -42,6 +44,7 @@ def flights_by_airline(t: Tables) -> DataFrame:
 
 
 def top_destinations(t: Tables, n: int = 5) -> DataFrame:
+    """The ``n`` destination airports with the most distinct flight occurrences."""
     fact = t["fact_ticket"].select(F.col("destination_key").alias("airport_key"),
                                    "occurrence_id")
     return (fact.join(t["dim_airport"], "airport_key")
@@ -51,6 +54,7 @@ def top_destinations(t: Tables, n: int = 5) -> DataFrame:
 
 
 def tickets_by_gender(t: Tables) -> DataFrame:
+    """Tickets per gender of the passenger version each ticket is linked to."""
     fact = t["fact_ticket"].select("passenger_key")
     return (fact.join(t["dim_passenger"].select("passenger_key", "gender"), "passenger_key")
             .groupBy("gender").agg(F.count("*").alias("total_tickets"))
@@ -62,6 +66,7 @@ def _cancelled(status: Column, labels: Sequence[str] = CANCELLED_LABELS) -> Colu
 
 
 def cancelled_flights(t: Tables, labels: Sequence[str] = CANCELLED_LABELS) -> DataFrame:
+    """Distinct flight occurrences with a ticket whose status is a cancelled label."""
     fact = t["fact_ticket"].select("status_key", "occurrence_id")
     return (fact.join(t["dim_status"], "status_key")
             .filter(_cancelled(F.col("status"), labels))
@@ -69,6 +74,7 @@ def cancelled_flights(t: Tables, labels: Sequence[str] = CANCELLED_LABELS) -> Da
 
 
 def delayed_flights(t: Tables) -> DataFrame:
+    """Distinct flight occurrences with a ticket delayed by more than zero minutes."""
     return (t["fact_ticket"].filter(F.col("delay_min") > 0)
             .agg(F.count_distinct("occurrence_id").alias("delayed_flights")))
 
@@ -81,6 +87,7 @@ def average_delay(t: Tables) -> DataFrame:
 
 
 def sales_summary(t: Tables) -> DataFrame:
+    """Ticket count, exact USD total and mean USD price over tickets with a USD price."""
     priced = t["fact_ticket"].filter(F.col("price_usd").isNotNull())
     total = F.sum("price_usd").cast("decimal(22,2)")
     n = F.count("*")
@@ -90,6 +97,7 @@ def sales_summary(t: Tables) -> DataFrame:
 
 
 def total_tickets(t: Tables) -> DataFrame:
+    """Sum of ticket counts over all facts."""
     return t["fact_ticket"].agg(F.coalesce(F.sum("ticket_count"), F.lit(0))
                                 .cast("bigint").alias("total_tickets"))
 
@@ -138,6 +146,7 @@ def measures_by_role(t: Tables) -> DataFrame:
 
 
 def route_measures(t: Tables) -> DataFrame:
+    """Tickets, distinct flights and USD sales per origin and destination pair."""
     airports = t["dim_airport"]
     fact = t["fact_ticket"].select("origin_key", "destination_key", "ticket_count",
                                    "occurrence_id", "price_usd")
@@ -153,6 +162,7 @@ def route_measures(t: Tables) -> DataFrame:
 
 def monthly_airline_measures(t: Tables, labels: Sequence[str] = CANCELLED_LABELS
                              ) -> DataFrame:
+    """Per departure month and airline: tickets, flights, cancelled and delayed flights, USD sales and average delay."""
     fact = t["fact_ticket"].select("departure_date_key", "airline_key", "status_key",
                                    "ticket_count", "occurrence_id", "price_usd", "delay_min")
     month = (F.col("departure_date_key") / 100).cast("int")
@@ -172,11 +182,13 @@ def monthly_airline_measures(t: Tables, labels: Sequence[str] = CANCELLED_LABELS
 
 
 def approx_total_flights(t: Tables, rsd: float = 0.01) -> DataFrame:
+    """Distinct flight occurrences estimated with a HyperLogLog++ sketch."""
     return t["fact_ticket"].agg(
         F.approx_count_distinct("occurrence_id", rsd).cast("bigint").alias("approx_flights"))
 
 
 def approx_flights_by_airline(t: Tables, rsd: float = 0.01) -> DataFrame:
+    """Distinct flight occurrences per airline, estimated with sketches."""
     fact = t["fact_ticket"].select("airline_key", "occurrence_id")
     return (fact.join(t["dim_airline"], "airline_key")
             .groupBy("airline_code", "airline_name")
