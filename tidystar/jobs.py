@@ -455,6 +455,15 @@ def unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per committed warehouse version of the two-step load: when it was committed,
+    how many extract files it applied and the first and last of them (from the commit log)."""
+    log = two_step_warehouse(spark, source_dir).log()
+    return log.select(
+        "version", "committed_at", F.size("batches").cast("bigint").alias("files"),
+        F.array_min("batches").alias("first_file"), F.array_max("batches").alias("last_file"))
+
+
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final airline keys and whether each equals the key of the first load."""
     store = two_step_warehouse(spark, source_dir)
