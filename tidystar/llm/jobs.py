@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidystar.llm import bpe, token_files
+from tidystar.llm import bpe, language, line_dedup, token_files
 from tidystar.sources.landing import read_table
 
 
@@ -28,3 +28,18 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place, length and checksum of every document read back from binary token files."""
     return token_files.token_file_digests(_documents(spark, source_dir),
                                           _vocabulary("byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document already holds."""
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the documents."""
+    docs = _documents(spark, source_dir)
+    known = docs.select("text", "lang", language.held_out().alias("held_out"))
+    trees = language.train(known.filter("not held_out"))
+    rows = docs.select("doc_id", language.held_out().alias("held_out"), "text")
+    return language.identify(rows, trees).drop("text")
