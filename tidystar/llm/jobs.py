@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidystar.llm import bpe, language, line_dedup, token_files
+from tidystar.llm import bpe, jaccard_join, language, line_dedup, token_files
 from tidystar.sources.landing import read_table
 
 
@@ -43,3 +43,8 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     trees = language.train(known.filter("not held_out"))
     rows = docs.select("doc_id", language.held_out().alias("held_out"), "text")
     return language.identify(rows, trees).drop("text")
+
+
+def similar_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near copies of every document: 4-word n-grams, similarity 0.85."""
+    return jaccard_join.similar_documents(_documents(spark, source_dir), size=4, percent=85)
