@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidystar.llm import bpe, jaccard_join, language, line_dedup, token_files
+from tidystar.llm import (
+    bpe, decontaminate, jaccard_join, language, line_dedup, line_quality, secret_scan, token_files,
+)
 from tidystar.sources.landing import read_table
 
 
@@ -48,3 +50,20 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near copies of every document: 4-word n-grams, similarity 0.85."""
     return jaccard_join.similar_documents(_documents(spark, source_dir), size=4, percent=85)
+
+
+def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of the base kinds, and all places."""
+    return secret_scan.secret_summary(_documents(spark, source_dir))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return decontaminate.contained_items(_documents(spark, source_dir),
+                                         read_table(spark, source_dir, "benchmark"))
+
+
+def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of every document and whether line-by-line cleaning keeps it."""
+    docs = line_quality.clean_lines(_documents(spark, source_dir).select("doc_id", "text"))
+    return docs.drop("text", "clean_text")
