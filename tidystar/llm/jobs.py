@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidystar.llm import (
-    bpe, decontaminate, jaccard_join, language, line_dedup, line_quality, secret_scan, token_files,
+    bpe, decontaminate, jaccard_join, language, line_dedup, line_quality, quality_neighbours,
+    secret_scan, token_files, toxicity,
 )
+from tidystar.llm.folds import held_out
 from tidystar.sources.landing import read_table
 
 
@@ -41,9 +44,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the documents."""
     docs = _documents(spark, source_dir)
-    known = docs.select("text", "lang", language.held_out().alias("held_out"))
+    known = docs.select("text", "lang", held_out().alias("held_out"))
     trees = language.train(known.filter("not held_out"))
-    rows = docs.select("doc_id", language.held_out().alias("held_out"), "text")
+    rows = docs.select("doc_id", held_out().alias("held_out"), "text")
     return language.identify(rows, trees).drop("text")
 
 
@@ -67,3 +70,28 @@ def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures of every document and whether line-by-line cleaning keeps it."""
     docs = line_quality.clean_lines(_documents(spark, source_dir).select("doc_id", "text"))
     return docs.drop("text", "clean_text")
+
+
+def _labelled(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    """Texts and labels of the folds that models may learn from."""
+    labels = read_table(spark, source_dir, "labels").select("doc_id", label)
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    return docs.filter(~held_out()).join(labels, "doc_id")
+
+
+def _scored(docs: DataFrame, threshold: float) -> DataFrame:
+    return docs.select("doc_id", held_out().alias("held_out"), "score",
+                       (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labels."""
+    model = toxicity.fit(_labelled(spark, source_dir, "toxic"))
+    return _scored(model.score(_documents(spark, source_dir).select("doc_id", "text")), 0.5)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality vote on each document, learned from four fifths of the labels."""
+    model = quality_neighbours.fit(_labelled(spark, source_dir, "quality"))
+    rows = _documents(spark, source_dir).select("doc_id", "text")
+    return _scored(quality_neighbours.score(rows, model), 0.3)
