@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidystar.llm.pieces import PieceEncoder, id_lists
-from tidystar.session import ship_package
+from tidystar.llm.workers import prepare_workers
 
 #: Determinised states kept per worker; reaching it empties the table, results stay the same.
-STATE_LIMIT = 400_000
+STATE_LIMIT = 200_000
 _ROOT = 0
 
 
@@ -130,7 +131,8 @@ class Transducer:
                     break
                 size += 1
             agreed = agreed[:size]
-        key = tuple(sorted(((p[len(agreed):], t, n) for p, t, n in paths), key=repr))
+        # Open tokens differ in length, so their trie nodes differ and give an order.
+        key = tuple(sorted([(p[len(agreed):], t, n) for p, t, n in paths], key=itemgetter(2)))
         target = self._ids.get(key)
         if target is None:
             target = self._ids[key] = len(self._paths)
@@ -214,7 +216,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text",
     Null and empty texts have no ids.  The vocabulary (a fixed file) is broadcast.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 
@@ -227,7 +229,7 @@ def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids",
            output: str = "decoded") -> DataFrame:
     """``docs`` with the text that each id list stands for; a null list gives empty text."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(rank_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 

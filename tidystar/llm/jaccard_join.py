@@ -26,7 +26,8 @@ from tidystar.llm.graphs import connected_components
 from tidystar.llm.text_arrays import (
     WHITE_SPACE, byte_table, hash_spans, mix, shingle_hashes, spans, text_slices,
 )
-from tidystar.session import materialize, ship_package
+from tidystar.llm.workers import prepare_workers
+from tidystar.session import materialize
 
 #: N-grams in more documents than this come last in the order.
 COMMON = 12
@@ -104,7 +105,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     an id count as one document with the links of all of them.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     common = spark.sparkContext.broadcast(_common_shingles(rows, size))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidystar.llm.text_arrays import text_slices
-from tidystar.session import ship_package
+from tidystar.llm.workers import prepare_workers
 
 ORDER = 3
 #: A context belongs to a tree when it was seen this often; rarer ones use a shorter context.
@@ -48,7 +48,7 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 
     Every task sums its own documents first, so the shuffle holds distinct runs only.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -165,7 +165,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text",
     and 0.  Of languages with equal code lengths the first by name wins.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     model = spark.sparkContext.broadcast(trees)
     docs = docs.drop(output, score)
     schema = T.StructType([*docs.schema.fields, T.StructField(output, T.StringType()),

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from tidystar.llm.text_arrays import (
     WHITE_SPACE, byte_table, hash_spans, spans, text_slices,
 )
-from tidystar.session import materialize, ship_package
+from tidystar.llm.workers import prepare_workers
+from tidystar.session import materialize
 
 #: Shorter lines do not make documents partners, but belong to a block around them.
 MIN_LINE_WORDS = 4
@@ -121,7 +122,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     ``content`` is a hash of the text, which tells rows with a repeated id apart.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = "doc_id long, content long, lines array<long>, words array<int>, shared array<long>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,11 +15,15 @@ from tidystar.llm.text_arrays import byte_table, hash_spans, text_slices
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Memoised strings per worker and generation; forgetting one changes no result.
-MEMO_SIZE = 500_000
+MEMO_SIZE = 250_000
 _split = regex.compile(SPLIT_PATTERN)
 _SPACE = 32
+_ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+#: Second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
+_LATIN_LETTER = np.isin(np.arange(256), [x for x in range(128, 192) if x not in (0x97, 0xB7)])
+_PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"))
 
 
 class _Memo(dict):
@@ -50,8 +54,9 @@ class _Memo(dict):
 class PieceEncoder:
     """Token ids of whole texts from an encoder of single split-pattern matches.
 
-    A space between two characters that are not white space always starts a new match, so
-    texts are cut there.  Texts with wider white space are cut by the pattern itself.
+    A space between two characters that are not white space always starts a new match, and so
+    does punctuation after a letter, so texts are cut there.  A single line break is a match.
+    Texts with a space in wider white space are cut by the pattern itself.
     ``encode_matches`` maps a list of matches to their ids.
     """
 
@@ -67,14 +72,15 @@ class PieceEncoder:
                                        for ids in self._encode_matches(new)]))
 
     def _learn_pieces(self, pieces: dict[int, str]) -> None:
-        cut = {key: [piece] if piece[1:].isalpha() and piece[0] == " " else _split.findall(piece)
+        cut = {key: [piece] if piece.removeprefix(" ").isalpha() else _split.findall(piece)
                for key, piece in pieces.items()}
         self._learn_matches(m for matches in cut.values() for m in matches)
         known = self._matches
         for key, matches in cut.items():
             ids = known[matches[0]] if len(matches) == 1 else b"".join([known[m] for m in matches])
             piece = pieces[key]
-            self._pieces[key] = ids, piece[1:2].isspace(), piece[-1:].isspace()
+            opens, closes = piece[1:2].isspace(), piece[-1:].isspace()
+            self._pieces[key] = (ids, opens, closes) if opens or closes else ids
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null and empty texts have none."""
@@ -86,7 +92,7 @@ class PieceEncoder:
             return [np.zeros(0, np.int32)] * (len(offsets) - 1)
         self._pieces.make_room()
         self._matches.make_room()
-        begins = data == _SPACE
+        begins = _cuts(data)
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
@@ -97,7 +103,10 @@ class PieceEncoder:
             at = dict(zip(keys, first.tolist()))
             raw = data.tobytes()
             self._learn_pieces({k: raw[starts[at[k]]:ends[at[k]]].decode() for k in unknown})
-        ids, opens, closes = zip(*map(self._pieces.__getitem__, keys))
+        ids = list(map(self._pieces.__getitem__, keys))
+        opens, closes = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+        for k in [k for k, x in enumerate(ids) if type(x) is tuple]:
+            ids[k], opens[k], closes[k] = ids[k]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         tokens = np.frombuffer(b"".join(ids), np.int32)
         # Copy the ids of each piece, in text order, to their place in the result.
@@ -109,8 +118,8 @@ class PieceEncoder:
         text_starts = np.searchsorted(starts, offsets)
         borders = np.append(0, ends_at)[text_starts]
         result = [values[a:b] for a, b in zip(borders[:-1].tolist(), borders[1:].tolist())]
-        wide = np.array(opens)[which]
-        wide[:-1] |= np.array(closes)[which][:-1] & (data[starts[1:]] == _SPACE)
+        wide = opens[which]
+        wide[:-1] |= closes[which][:-1] & (data[starts[1:]] == _SPACE)
         for row in np.unique(np.searchsorted(text_starts, np.flatnonzero(wide), "right") - 1):
             matches = _split.findall(data[offsets[row]:offsets[row + 1]].tobytes().decode())
             self._learn_matches(matches)
@@ -118,6 +127,21 @@ class PieceEncoder:
         return result
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Bytes at which a new match surely begins, given that spaces stand alone."""
+    begins = data == _SPACE
+    letter = _ASCII_LETTER[data]
+    letter[1:] |= _LATIN_LETTER[data[1:]] & (data[:-1] == 0xC3)
+    begins[1:] |= letter[:-1] & _PUNCTUATION[data[1:]]
+    breaks = np.flatnonzero(data == 10)
+    breaks = breaks[(breaks > 0) & (breaks < len(data) - 1)]
+    # Other white space has a byte up to 32 or, beyond ASCII, is left to the pattern.
+    alone = breaks[((letter | _PUNCTUATION[data])[breaks - 1]) & _ASCII_LETTER[data[breaks + 1]]]
+    begins[alone] = True
+    begins[alone + 1] = True
+    return begins
+
+
 def id_lists(encoded: list[np.ndarray]) -> pa.Array:
     """An Arrow list<int32> column from the encoded ids of each text."""
     offsets = np.zeros(len(encoded) + 1, np.int32)

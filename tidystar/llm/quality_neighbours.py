@@ -21,7 +21,7 @@ from tidystar.llm.folds import bounded_sample
 from tidystar.llm.text_arrays import (
     WHITE_SPACE, byte_table, hash_spans, shingle_hashes, spans, text_slices,
 )
-from tidystar.session import ship_package
+from tidystar.llm.workers import prepare_workers
 
 TERMS = 2048
 DIMENSIONS = 48
@@ -97,7 +97,7 @@ class Neighbours:
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
         limit: int = MAX_LABELLED) -> Neighbours:
     """Learn from about ``limit`` rows with a label 0 or 1 (8 kB each on the driver)."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +126,7 @@ def score(docs: DataFrame, model: Neighbours, text: str = "text",
           output: str = "score") -> DataFrame:
     """``docs`` without its text, with the vote on each whole text (0 to 1)."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in (text, output)]
     schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(output, T.DoubleType())])

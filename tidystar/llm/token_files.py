@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidystar.llm.pieces import PieceEncoder
-from tidystar.session import materialize, scratch_path, ship_package
+from tidystar.llm.workers import prepare_workers
+from tidystar.session import materialize, scratch_path
 
 MAGIC = b"TSTK1\n\0\0"
 BLOCK = 512
@@ -148,7 +149,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     ``folder`` must be visible to all executors.  Returns the manifest, one row per file.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -189,7 +190,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
     """Read the files of a manifest back: one row per document with where it starts in the
     whole sequence, its token count and the CRC-32 of its ids as little-endian integers."""
     spark = manifest.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     order = Window.orderBy(F.asc_nulls_first("first_doc_id"), "part", "number")
     # One row per file, each of about FILE_TOKENS tokens, passes through this window.
     placed = manifest.withColumn("start", F.sum("n_tokens").over(order) - F.col("n_tokens"))

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from tidystar.llm.folds import bounded_sample
 from tidystar.llm.text_arrays import WHITE_SPACE, spans, text_slices
-from tidystar.session import materialize, ship_package
+from tidystar.llm.workers import prepare_workers
+from tidystar.session import materialize
 
 #: Insults looked for; a parameter of every function that reads texts.
 INSULTS = (
@@ -126,7 +127,7 @@ def toxic_stems(labelled: DataFrame) -> tuple[str, ...]:
 def with_features(docs: DataFrame, text: str = "text", stems: tuple[str, ...] = (),
                   insults: tuple[str, ...] = INSULTS) -> DataFrame:
     """``docs`` without ``text``, with one double column per feature."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kept = [c for c in docs.columns if c != text and c not in FEATURES]
     schema = T.StructType([*docs.select(*kept).schema.fields,
                            *[T.StructField(x, T.DoubleType()) for x in FEATURES]])
