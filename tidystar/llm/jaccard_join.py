@@ -7,7 +7,7 @@ with equal size and prefix form one group.  Groups are filtered by shared prefix
 size, then their members are verified on whole sets.
 
 Only the classes of linked documents are asked for, so a node is first compared with one
-partner per shared n-gram.  All other candidate pairs are compared only while their ends are
+random partner per shared n-gram.  All other candidate pairs are compared only while their ends are
 still in different classes.  No link between classes is lost, and a large group of near
 copies costs one comparison per member instead of one per pair.
 """
@@ -31,9 +31,13 @@ from tidystar.session import materialize
 
 #: N-grams in more documents than this come last in the order.
 COMMON = 12
+#: Times every group is compared with random partners before all open pairs are.
+PARTNER_ROUNDS = 1
 #: Documents are counted for the quarter of n-grams with the lowest hashes, which is where
 #: the prefixes lie.
 _COUNTED = np.uint64(1 << 62)
+#: Size of the bitmap that holds, per hash bucket, whether a set has an odd number of n-grams.
+PARITY_BITS = 512
 _TABLE = byte_table(lower=True)
 
 
@@ -78,6 +82,22 @@ def _size_fits(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _parity_columns() -> list[Column]:
+    return [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_BITS // 64)]
+
+
+def _suffixed(df: DataFrame, suffix: str) -> DataFrame:
+    return df.toDF(*[name + suffix for name in df.columns])
+
+
+def _may_link(percent: int) -> Column:
+    """False only if the parities (null: unknown) prove two sets too different to link."""
+    apart = sum((F.bit_count(F.col(f"parity{k}_a").bitwiseXOR(F.col(f"parity{k}_b")))
+                 for k in range(PARITY_BITS // 64)), F.lit(0))
+    most = (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return F.coalesce(apart * (100 + percent) <= most, F.lit(True))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +114,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
+def _partners(entries: DataFrame, attempt: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of every lead with one random lead per n-gram and band of sizes.
+
+    After the first attempt only leads of different classes are paired.
+    """
+    band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
+    classes = [F.col("low")] if attempt else [F.col("lead").alias("low")]
+    banded = entries.select("shingle", band, "lead", "n", *classes)
+    chosen = banded.groupBy("shingle", "band").agg(F.min(F.struct(
+        F.xxhash64("shingle", "lead", F.lit(attempt)).alias("order"), "lead", "n", "low"))
+        .alias("partner"))
+    return (banded.join(chosen, ["shingle", "band"])
+            .filter((F.col("low") != F.col("partner.low")) & _size_fits("n", "partner.n", percent))
+            .select(F.least("lead", "partner.lead").alias("a"),
+                    F.greatest("lead", "partner.lead").alias("b")).distinct())
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
@@ -111,7 +148,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"n": [], "key": [], "check": [], "prefix": []}
+            out = {"n": [], "key": [], "check": [], "prefix": [], "parity": []}
             for found in document_shingles(batch.column("text"), size):
                 n = len(found)
                 last = bit_filter.contains(common.value, found.view(np.int64))
@@ -122,43 +159,39 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                 out["check"].append(int(np.bitwise_xor.reduce(mix(found + np.uint64(n)))
                                         .view(np.int64)) if n else 0)
                 out["prefix"].append(prefix.view(np.int64))
+                odd = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64),
+                                  minlength=PARITY_BITS) & 1
+                out["parity"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(out["n"], pa.int64()),
                  pa.array(out["key"], pa.int64()), pa.array(out["check"], pa.int64()),
-                 pa.array(out["prefix"], pa.list_(pa.int64()))],
-                ["doc_id", "n", "key", "check", "prefix"])
+                 pa.array(out["prefix"], pa.list_(pa.int64())),
+                 pa.array(out["parity"], pa.list_(pa.int64()))],
+                ["doc_id", "n", "key", "check", "prefix", "parity"])
     described = materialize(rows.mapInArrow(
-        describe, "doc_id long, n long, key long, check long, prefix array<long>"), "sets")
+        describe, "doc_id long, n long, key long, check long, prefix array<long>, "
+                  "parity array<long>"), "sets")
     same = ["n", "key", "check"]
     nodes = materialize(described.filter("n > 0 and doc_id is not null").groupBy(*same)
                         .agg(F.min("doc_id").alias("node")), "nodes")
     firsts = described.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", *same],
                             "left_semi").dropDuplicates(["doc_id", *same])
     members = firsts.select(F.col("doc_id").alias("node"), "n",
-                            F.xxhash64("prefix").alias("prefix_key"), "prefix")
+                            F.xxhash64("prefix").alias("prefix_key"), "prefix", "parity")
     groups = members.groupBy("n", "prefix_key").agg(F.min("node").alias("lead"))
     members = materialize(members.join(groups, ["n", "prefix_key"])
-                          .select("node", "n", "lead", F.when(F.col("node") == F.col("lead"),
-                                                              F.col("prefix")).alias("prefix")),
+                          .select("node", "n", "lead", "parity",
+                                  F.when(F.col("node") == F.col("lead"), F.col("prefix"))
+                                  .alias("prefix")),
                           "members")
     entries = members.filter("node = lead").select("lead", "n", F.explode("prefix").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.min("lead").alias("first"), F.max("lead").alias("last")) \
         .filter("last > first").select("shingle")
     entries = materialize(entries.join(shared, "shingle", "left_semi"), "prefix-entries")
 
-    # One partner per shared n-gram and band of sizes, and the lead of each group.
-    band = F.floor(F.log("n") / float(-np.log(percent / 100))).alias("band")
-    banded = entries.select("shingle", band, "lead", "n")
-    partners = banded.groupBy("shingle", "band").agg(
-        F.min(F.struct("lead", "n")).alias("partner"))
-    first_pairs = (banded.join(partners, ["shingle", "band"])
-                   .filter((F.col("lead") > F.col("partner.lead"))
-                           & _size_fits("n", "partner.n", percent))
-                   .select(F.col("partner.lead").alias("a"), F.col("lead").alias("b"))
-                   .union(members.filter("node > lead").select("lead", "node")).distinct())
+    inside = members.filter("node > lead").select(F.col("lead").alias("a"), F.col("node").alias("b"))
     wanted = spark.sparkContext.broadcast(bit_filter.build(
-        entries.select("lead").union(members.filter("node > lead").select("lead"))
-        .union(members.filter("node > lead").select("node"))))
+        entries.select("lead").union(inside.select("a")).union(inside.select("b"))))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,33 +204,46 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                           pa.list_(pa.int64()))], ["node", "shingles"])
     sets = materialize(rows.filter("doc_id is not null")
                        .mapInArrow(read_sets, "node long, shingles array<long>"), "shingle-sets")
-    links = materialize(_linked(first_pairs, sets, percent), "links")
+    # Each lead meets one random partner per shared n-gram, each member its lead.  In a large
+    # class of near copies these few links join nearly all of it.
+    links, tried = None, None
+    for attempt in range(PARTNER_ROUNDS):
+        pairs = _partners(entries, attempt, percent)
+        pairs = pairs.union(inside).distinct() if tried is None else \
+            pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        found = materialize(_linked(pairs, sets, percent), "links")
+        links = found if links is None else links.union(found)
+        placed = materialize(members.drop("prefix")
+                             .join(connected_components(links), "node", "left")
+                             .select("node", "n", "lead", "parity",
+                                     F.coalesce("component", "node").alias("component")), "classes")
+        spread = placed.groupBy("lead").agg(F.min("component").alias("low"),
+                                            F.max("component").alias("high"))
+        entries = entries.select("shingle", "lead", "n").join(spread, "lead")
+        still_open = entries.groupBy("shingle").agg(
+            F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h").select("shingle")
+        entries = materialize(entries.join(still_open, "shingle", "left_semi"), "open-entries")
 
     # Groups that share an n-gram and are not yet in one class: compare all their members.
-    classes = connected_components(links)
-    placed = materialize(members.select("node", "n", "lead").join(classes, "node", "left")
-                         .select("node", "n", "lead",
-                                 F.coalesce("component", "node").alias("component")), "classes")
-    spread = placed.groupBy("lead").agg(F.min("component").alias("low"),
-                                        F.max("component").alias("high"))
-    entries = entries.join(spread, "lead")
-    open_shingles = entries.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")) \
-        .filter("l < h").select("shingle")
-    entries = materialize(entries.join(open_shingles, "shingle", "left_semi"), "open-entries")
-    left = entries.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("lead", "n", "low", "high")])
-    right = entries.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("lead", "n", "low", "high")])
-    group_pairs = (left.join(right, "shingle").filter(
-        (F.col("lead_a") < F.col("lead_b")) & _size_fits("n_a", "n_b", percent)
-        & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b")))
-        .select("lead_a", "lead_b").distinct()
-        .union(spread.filter("low < high").select("lead", "lead")))
-    member = placed.select("node", "lead", "component")
-    pairs = (group_pairs
-             .join(member.toDF("a", "lead_a", "component_a"), "lead_a")
-             .join(member.toDF("b", "lead_b", "component_b"), "lead_b")
-             .filter("component_a <> component_b").select(F.least("a", "b").alias("a"),
-                                                          F.greatest("a", "b").alias("b"))
-             .distinct().join(first_pairs, ["a", "b"], "left_anti"))
+    # The parities of two sets differ in no more bits than the sets differ in n-grams.
+    alone = placed.groupBy("lead").agg(F.count("*").alias("size")).filter("size = 1").select("lead")
+    parities = placed.join(alone, "lead").select("lead", "parity")
+    entries = entries.join(parities, "lead", "left").select(
+        "shingle", "lead", "n", "low", "high", *_parity_columns())
+    group_pairs = (_suffixed(entries.withColumnRenamed("shingle", "gram"), "_a")
+                   .join(_suffixed(entries.withColumnRenamed("shingle", "gram"), "_b"),
+                         (F.col("gram_a") == F.col("gram_b")) & (F.col("lead_a") < F.col("lead_b"))
+                         & _size_fits("n_a", "n_b", percent) & _may_link(percent)
+                         & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b")))
+                   .select("lead_a", "lead_b").distinct()
+                   .union(spread.filter("low < high").select("lead", "lead")))
+    member = placed.select("lead", "node", "n", "component", *_parity_columns())
+    pairs = (group_pairs.join(_suffixed(member, "_a"), "lead_a").join(_suffixed(member, "_b"), "lead_b")
+             .filter((F.col("component_a") != F.col("component_b")) & _may_link(percent))
+             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+             .distinct().join(tried, ["a", "b"], "left_anti"))
     links = links.union(_linked(pairs, sets, percent))
     # Rows with a repeated id tie their sets together.
     classes = connected_components(links.union(
