@@ -34,9 +34,9 @@ def _date_from(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
 
 # Signup-date layouts, tried in this order: year-month-day with '-', day/month/year with '/',
 # year/month/day with '/'.  Four-digit year; month and day take one or two digits.
-_YMD_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_DMY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+_YMD_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+_DMY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 
 
 def parse_date(c: Column | str) -> Column:
@@ -51,10 +51,10 @@ def parse_date(c: Column | str) -> Column:
 
 # Ticket timestamp layouts, tried in this order after white space is normalised:
 # d/m/Y H:M (24 h), m-d-Y I:M AM|PM (12 h), Y-m-d H:M:S, Y-m-d H:M.
-_TS_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
-_TS_MDY_12H = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}) ([AaPp][Mm])$"
-_TS_YMD_HMS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-_TS_YMD_HM = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
+_TS_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
+_TS_MDY_12H = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}) ([AaPp][Mm])\z"
+_TS_YMD_HMS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+_TS_YMD_HM = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})\z"
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -86,7 +86,7 @@ def parse_normalized_timestamp(c: Column | str) -> Column:
 
 # Exported cleaned files write timestamps as 'yyyy-MM-dd HH:mm:ss'; minutes-only and bare
 # dates (midnight) are accepted too.
-_EXPORT_TS = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
+_EXPORT_TS = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?\z"
 
 
 def parse_export_timestamp(c: Column | str) -> Column:

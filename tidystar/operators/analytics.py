@@ -29,6 +29,19 @@ def _half_up(c: Column, scale: int, precision: int) -> Column:
     return F.round(c, scale).cast(f"decimal({precision},{scale})")
 
 
+def _exact_mean(total: Column, count: Column) -> Column:
+    """A mean of whole numbers rounded once to 6 digits, halves away from zero.
+
+    Decimal division rounds before the result can be rounded, so the digits are found by
+    whole-number division: twice the millionfold sum plus the count, by twice the count.
+    """
+    million = F.abs(total).cast("decimal(20,0)") * F.lit(2_000_000).cast("decimal(7,0)")
+    digits = F.call_function("div", million + count.cast("decimal(19,0)"),
+                             count.cast("decimal(19,0)") * F.lit(2).cast("decimal(1,0)"))
+    mean = digits.cast("decimal(14,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean).cast("decimal(14,6)"))
+
+
 def total_flights(t: Tables) -> DataFrame:
     """Distinct flight occurrences over all facts."""
     return t["fact_ticket"].agg(F.count_distinct("occurrence_id").alias("total_flights"))
@@ -83,7 +96,7 @@ def average_delay(t: Tables) -> DataFrame:
     """Mean of known delays per ticket, exact, rounded to 6 decimals (halves away from 0)."""
     d = F.col("delay_min").cast("decimal(20,0)")
     return t["fact_ticket"].agg(
-        _half_up(F.sum(d) / F.count(d), 6, 14).alias("average_delay"))
+        _exact_mean(F.sum(d), F.count(d)).alias("average_delay"))
 
 
 def sales_summary(t: Tables) -> DataFrame:
@@ -178,7 +191,7 @@ def monthly_airline_measures(t: Tables, labels: Sequence[str] = CANCELLED_LABELS
                  F.count_distinct(cancelled_occ).alias("cancelled_flights"),
                  F.count_distinct(delayed_occ).alias("delayed_flights"),
                  F.sum("price_usd").cast("decimal(22,2)").alias("sales_usd"),
-                 _half_up(F.sum(d) / F.count(d), 6, 14).alias("average_delay")))
+                 _exact_mean(F.sum(d), F.count(d)).alias("average_delay")))
 
 
 def approx_total_flights(t: Tables, rsd: float = 0.01) -> DataFrame:

@@ -8,6 +8,7 @@ leading and trailing spaces, which Spark's CSV writer would otherwise trim.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,21 +45,34 @@ _WRITE_OPTIONS = {
 }
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = (spark.read.options(**_READ_OPTIONS).csv(path).schema.fieldNames())
-    return first
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path`` that hold any text, grouped by their first line."""
+    lines = spark.read.text(path).filter("value <> ''").select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [row.files for row in groups.orderBy("header").collect()]
+
+
+def _read_alike(spark: SparkSession, files: list[str]) -> DataFrame:
+    names = spark.read.options(**_READ_OPTIONS).csv(files[:1]).schema.fieldNames()
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(files)
 
 
 def read_csv_strings(spark: SparkSession, path: str,
                      tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Headered UTF-8 CSV with doubled-quote escapes, every column a nullable string.
 
-    Extra columns are kept.  A missing path or a malformed file raises the read error.
+    Columns are matched by name across files, whatever their order.  Extra columns are kept
+    and null for files without them.  A missing path or a malformed file raises the read error.
     """
-    names = _header(spark, path)
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
-    return apply_null_tokens(df, tokens)
+    parts = [_read_alike(spark, files) for files in _files_by_header(spark, path)]
+    if not parts:
+        return _read_alike(spark, [path])
+    return apply_null_tokens(
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), tokens)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
