@@ -98,8 +98,33 @@ def _may_link(percent: int) -> Column:
     return F.coalesce(apart * (100 + percent) <= most, F.lit(True))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold."""
+def _plausible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sizes and parities do not rule out."""
+    known = members.select("node", "n", *_parity_columns())
+    return (pairs.join(_suffixed(known, "_a").withColumnRenamed("node_a", "a"), "a")
+            .join(_suffixed(known, "_b").withColumnRenamed("node_b", "b"), "b")
+            .filter(_may_link(percent)).select("a", "b").distinct())
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the threshold.
+
+    ``pairs`` is a stored table.  Only the texts in it are cut into n-grams again, so the sets
+    of all other documents are neither stored nor shuffled.
+    """
+    wanted = pairs.sparkSession.sparkContext.broadcast(
+        bit_filter.build(pairs.select("a").union(pairs.select("b"))))
+
+    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(bit_filter.contains(wanted.value, ids)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"),
+                 pa.array([x.view(np.int64) for x in
+                           document_shingles(batch.column("text"), size)],
+                          pa.list_(pa.int64()))], ["node", "shingles"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column("left"), batch.column("right")
@@ -109,6 +134,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    sets = materialize(rows.filter("doc_id is not null")
+                       .mapInArrow(read_sets, "node long, shingles array<long>"), "shingle-sets")
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
@@ -190,20 +217,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     entries = materialize(entries.join(shared, "shingle", "left_semi"), "prefix-entries")
 
     inside = members.filter("node > lead").select(F.col("lead").alias("a"), F.col("node").alias("b"))
-    wanted = spark.sparkContext.broadcast(bit_filter.build(
-        entries.select("lead").union(inside.select("a")).union(inside.select("b"))))
-
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(bit_filter.contains(wanted.value, ids)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
-                 pa.array([x.view(np.int64) for x in
-                           document_shingles(batch.column("text"), size)],
-                          pa.list_(pa.int64()))], ["node", "shingles"])
-    sets = materialize(rows.filter("doc_id is not null")
-                       .mapInArrow(read_sets, "node long, shingles array<long>"), "shingle-sets")
     # Each lead meets one random partner per shared n-gram, each member its lead.  In a large
     # class of near copies these few links join nearly all of it.
     links, tried = None, None
@@ -211,9 +224,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
         pairs = _partners(entries, attempt, percent)
         pairs = pairs.union(inside).distinct() if tried is None else \
             pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+        pairs = materialize(_plausible(pairs, members, percent), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        found = materialize(_linked(pairs, sets, percent), "links")
+        found = materialize(_linked(pairs, rows, size, percent), "links")
         links = found if links is None else links.union(found)
         placed = materialize(members.drop("prefix")
                              .join(connected_components(links), "node", "left")
@@ -240,11 +253,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                    .select("lead_a", "lead_b").distinct()
                    .union(spread.filter("low < high").select("lead", "lead")))
     member = placed.select("lead", "node", "n", "component", *_parity_columns())
-    pairs = (group_pairs.join(_suffixed(member, "_a"), "lead_a").join(_suffixed(member, "_b"), "lead_b")
-             .filter((F.col("component_a") != F.col("component_b")) & _may_link(percent))
-             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-             .distinct().join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_linked(pairs, sets, percent))
+    pairs = materialize(
+        group_pairs.join(_suffixed(member, "_a"), "lead_a").join(_suffixed(member, "_b"), "lead_b")
+        .filter((F.col("component_a") != F.col("component_b")) & _may_link(percent))
+        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+        .distinct().join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    links = links.union(_linked(pairs, rows, size, percent))
     # Rows with a repeated id tie their sets together.
     classes = connected_components(links.union(
         described.filter("n > 0 and doc_id is not null").join(nodes, same)
