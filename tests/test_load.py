@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidystar.operators.validation import ValidationError, check_business_key
+from tidystar import jobs
+from tidystar.operators.validation import ValidationError, check_business_key, failed_load_report
 from tidystar.plans.warehouse_load import load_batches
 from tidystar.schemas import TICKET_COLUMNS
 from tidystar.sources.warehouse_store import WarehouseStore
@@ -100,6 +101,32 @@ def test_business_key_spellings(spark):
                    ("f1", "not_numeric", "R-1"): 1}
 
 
+def test_ids_beyond_64_bits_are_whole_but_rejected(spark):
+    big = "99999999999999999999"
+    rows = [ticket(big, "f1"), ticket(big + ".0", "f1", passenger="P2"), ticket("1e30", "f2"),
+            ticket("9007199254740993.5", "f3")]
+    batch = typed_batch(spark, rows)
+    got = {(r.extract_file, r.reason, r.record_id) for r in check_business_key(batch).collect()}
+    assert got == {("f1", "duplicate", big), ("f1", "duplicate", big + ".0"),
+                   ("f3", "fractional", "9007199254740993.5")}
+    report = {(r.extract_file, r.check_name) for r in failed_load_report(batch).collect()}
+    assert {("f1", "domain:record_id"), ("f2", "domain:record_id")} <= report
+
+
+def test_clean_file_counters_of_empty_and_later_input(spark, tmp_path):
+    """An empty export has zero counters, and rows that land later are seen in the session."""
+    columns = TICKET_COLUMNS + ("extract_file",)
+    schema = ", ".join(f"{c} string" for c in columns)
+
+    def land(rows):
+        spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], schema).drop(
+            "extract_file").write.mode("append").parquet(f"{tmp_path}/clean_ticket_export.parquet")
+        return sorted(map(tuple, jobs.load_reconciliation(spark, str(tmp_path)).collect()))
+    assert land([]) == [(1, 0, 0, 0, 0), (2, 0, 0, 0, 0)]
+    assert tuple(jobs.load_clean_file(spark, str(tmp_path)).first()) == (0, 0, 0, 0, True)
+    assert land([ticket("7", "f1")]) == [(1, 1, 1, 0, 1), (2, 1, 0, 1, 1)]
+
+
 def test_all_at_once_equals_one_by_one(spark, tmp_folder):
     """Loading three files together gives the tables of loading them one by one."""
     files = {

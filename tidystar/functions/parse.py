@@ -131,6 +131,8 @@ def coerce_stripped_numeric(c: Column | str) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+#: A decimal fraction other than zero; a double may be too coarse to hold it.
+_FRACTION = r"\.\d*[1-9]\d*$"
 _WHOLE_TEXT = r"^[+-]?\d+(\.0*)?$"
 
 
@@ -150,10 +152,25 @@ def whole_number(c: Column | str) -> Column:
 
 
 def number_kind(c: Column | str) -> Column:
-    """'null', 'not_numeric', 'fractional' or 'whole' for an identifier written as text."""
+    """'null', 'not_numeric', 'fractional' or 'whole' for an identifier written as text.
+
+    Whether a number is whole does not depend on its size.
+    """
     c = _col(c)
     value = coerce_numeric(c)
+    whole = (value == F.rint(value)) & ~strip_whitespace(c).rlike(_FRACTION)
     return (F.when(c.isNull(), F.lit("null"))
             .when(value.isNull(), F.lit("not_numeric"))
-            .when(whole_number(c).isNull(), F.lit("fractional"))
-            .otherwise(F.lit("whole")))
+            .when(whole, F.lit("whole"))
+            .otherwise(F.lit("fractional")))
+
+
+def whole_text(c: Column | str) -> Column:
+    """One spelling per whole number, also for those beyond 64 bits; for comparing ids.
+
+    Numbers of more than 38 digits keep their own leading zeros.
+    """
+    stripped = strip_whitespace(c)
+    return F.coalesce(whole_number(c).cast("string"),
+                      stripped.try_cast("decimal(38,0)").cast("string"),
+                      F.regexp_replace(stripped, r"^\+|\.0*$", ""))

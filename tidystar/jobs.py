@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,13 @@ def _prepare(spark: SparkSession) -> None:
     use_utc(spark)
 
 
-def _memo(spark: SparkSession, kind: str, source_dir: str, build):
-    key = (spark.sparkContext.applicationId, kind, source_dir.rstrip("/"))
+def _memo(spark: SparkSession, kind: str, source_dir: str, table: str, build):
+    """What ``build`` returns, computed once per session and set of files behind ``table``.
+
+    Files that land later make it build again; a file rewritten under its name does not.
+    """
+    files = frozenset(read_table(spark, source_dir, table).inputFiles())
+    key = (spark.sparkContext.applicationId, kind, source_dir.rstrip("/"), files)
     with _lock:
         if key not in _built:
             _built[key] = build()
@@ -84,7 +90,7 @@ def exported_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaned_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned ticket rows (with their row audit written alongside), computed once per
     session and source folder."""
-    return _memo(spark, "cleaned", source_dir,
+    return _memo(spark, "cleaned", source_dir, "raw_tickets",
                  lambda: run_ticket_cleaning(raw_tickets(spark, source_dir),
                                              scratch_path(spark, "ticket-cleaning")))
 
@@ -102,7 +108,7 @@ def ticket_warehouse(spark: SparkSession, source_dir: str) -> WarehouseStore:
         store = WarehouseStore(spark, scratch_path(spark, "tickets-warehouse"))
         load_batches(store, cleaned_tickets(spark, source_dir))
         return store
-    return _memo(spark, "warehouse", source_dir, build)
+    return _memo(spark, "warehouse", source_dir, "raw_tickets", build)
 
 
 def two_step_warehouse(spark: SparkSession, source_dir: str) -> WarehouseStore:
@@ -116,7 +122,7 @@ def two_step_warehouse(spark: SparkSession, source_dir: str) -> WarehouseStore:
             load_batches(store, cleaned.filter(F.col("extract_file") < files[len(files) // 2]))
         load_batches(store, cleaned)
         return store
-    return _memo(spark, "two-step-warehouse", source_dir, build)
+    return _memo(spark, "two-step-warehouse", source_dir, "raw_tickets", build)
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -142,7 +148,7 @@ def clean_file_warehouse(spark: SparkSession, source_dir: str):
         second = run_clean_file_load(exported, root, CLEAN_FILE_BATCH, rerun=True)
         return (WarehouseStore(spark, root), first_counts,
                 materialize(second.counters, "clean-file-rerun-counters"))
-    return _memo(spark, "clean-file", source_dir, build)
+    return _memo(spark, "clean-file", source_dir, "clean_ticket_export", build)
 
 
 # -- customers ---------------------------------------------------------------------------
@@ -372,18 +378,25 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
         "bags_checked", "ticket_count")
 
 
+def _run_counters(counters: DataFrame) -> DataFrame:
+    """The counters of one run over one batch as one row; a batch without rows has zeros."""
+    names = ["processed", "inserted", "updated", "verified"]
+    return counters.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names],
+                        F.coalesce(F.bool_and("loaded"), F.lit(True)).alias("loaded"))
+
+
 def load_clean_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load counters of the cleaned export loaded into an empty warehouse."""
     _, first, _ = clean_file_warehouse(spark, source_dir)
-    return first.select("processed", "inserted", "updated", "verified", "loaded")
+    return _run_counters(first)
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load counters of the cleaned export's load and of its immediate rerun."""
     _, first, second = clean_file_warehouse(spark, source_dir)
-    cols = ["processed", "inserted", "updated", "verified"]
-    return (first.select(F.lit(1).alias("run"), *cols)
-            .unionByName(second.select(F.lit(2).alias("run"), *cols)))
+    return reduce(DataFrame.unionByName, [
+        _run_counters(counters).drop("loaded").select(F.lit(run).alias("run"), "*")
+        for run, counters in enumerate([first, second], 1)])
 
 
 def _clean_file_first_version(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -465,15 +478,17 @@ def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Final airline keys and whether each equals the key of the first load."""
+    """Final airline keys and whether each equals the key in the first version that held it."""
     store = two_step_warehouse(spark, source_dir)
     final = store.tables()["dim_airline"].filter(F.col("airline_key") != 0)
-    first = store.tables_at(0)["dim_airline"].select(
-        "airline_code", F.col("airline_key").alias("_first_key"))
-    return (final.join(first, "airline_code", "left")
-            .select("airline_code", "airline_key",
-                    F.coalesce(F.col("_first_key") == F.col("airline_key"), F.lit(True))
-                    .alias("stable")))
+    versions = [r[0] for r in store.log().select("version").collect()]
+    held = reduce(DataFrame.unionByName, [
+        store.tables_at(v)["dim_airline"].select("airline_code", F.lit(v).alias("version"),
+                                                 F.col("airline_key").alias("key"))
+        for v in versions])
+    first = held.groupBy("airline_code").agg(F.min_by("key", "version").alias("first_key"))
+    return final.join(first, "airline_code").select(
+        "airline_code", "airline_key", (F.col("first_key") == F.col("airline_key")).alias("stable"))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

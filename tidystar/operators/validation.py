@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidystar.functions.parse import number_kind, whole_number
+from tidystar.functions.parse import number_kind, whole_number, whole_text
 from tidystar.functions.text import canonical_key, trimmed_or
 from tidystar.operators.conform import money, smallint_measure
 from tidystar.schemas import (
@@ -48,7 +48,7 @@ def check_business_key(rows: DataFrame, batch_col: str = "extract_file",
     """(batch, reason, record_id text, row_count) for ids that are null, not numeric,
     fractional, or one whole number carried by two or more rows of the same batch."""
     kinds = rows.select(F.col(batch_col).alias("extract_file"), F.col(key).alias("record_id"),
-                        number_kind(key).alias("reason"), whole_number(key).alias("_id"))
+                        number_kind(key).alias("reason"), whole_text(key).alias("_id"))
     simple = (kinds.filter(F.col("reason") != "whole")
               .groupBy("extract_file", "reason", "record_id").agg(F.count("*").alias("row_count")))
     whole = kinds.filter(F.col("reason") == "whole")
@@ -85,7 +85,8 @@ def rule_breaks(rows: DataFrame) -> dict[str, Column]:
 
 def domain_breaks(rows: DataFrame) -> dict[str, Column]:
     """Values too long or out of range for the warehouse column they are stored in."""
-    out: dict[str, Column] = {}
+    out: dict[str, Column] = {
+        "record_id": (number_kind("record_id") == "whole") & whole_number("record_id").isNull()}
     for c, limit in TEXT_LIMITS.items():
         if c == "seat":
             text = F.col(c)
