@@ -21,9 +21,15 @@ def split_words(text: Column, gap: str = WORD_GAP) -> Column:
 
 
 def shingle_hashes(words: Column, size: int) -> Column:
-    """A 64-bit hash of every run of ``size`` words, in text order; ``words`` a column name
-    or lambda variable, as every run reads it."""
-    last = F.size(words) - (size - 1)
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last),
-                                        lambda i: F.xxhash64(F.slice(words, i, size)))) \
-        .otherwise(F.array().cast("array<bigint>"))
+    """A 64-bit hash of every run of ``size`` words, in text order.
+
+    A run is hashed from two shorter ones that overlap or touch, so its cost grows with the
+    logarithm of ``size``.
+    """
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = (size + 1) // 2
+    step = size - half
+    return let(shingle_hashes(words, half), lambda runs: F.zip_with(
+        F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0))),
+        F.slice(runs, F.lit(step + 1), F.size(runs)), lambda a, b: F.xxhash64(a, b)))

@@ -23,8 +23,9 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Runs of symbols or of exclamation and question marks after a word, in four or more places.
 PUNCTUATION = r"(?:[#*$%&<>=~^]{2,}[^#*$%&<>=~^]+){3}[#*$%&<>=~^]{2,}" \
               r"|(?:[!?]{2,}[^!?]+){3}[!?]{2,}"
-#: Four or more short entries between separators.
-NAVIGATION = r"(?:[^|»>•·]{1,60}[|»>•·]){4}"
+#: Four or more short entries between separators.  It begins at the end of the first entry, so
+#: that texts without separators are passed in one step a character.
+NAVIGATION = r"[^|»>•·][|»>•·](?:[^|»>•·]{1,60}[|»>•·]){3}"
 #: Notices that repeat on many pages.
 BOILERPLATE = r"(?i)^\s*(?:all rights reserved|licensed under|released under the" \
               r"|this work is licensed under|copyright (?:\(c\)|©|\d{4})|cookie policy" \
