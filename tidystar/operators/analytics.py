@@ -179,19 +179,23 @@ def monthly_airline_measures(t: Tables, labels: Sequence[str] = CANCELLED_LABELS
     fact = t["fact_ticket"].select("departure_date_key", "airline_key", "status_key",
                                    "ticket_count", "occurrence_id", "price_usd", "delay_min")
     month = (F.col("departure_date_key") / 100).cast("int")
-    joined = (fact.join(t["dim_airline"].select("airline_key", "airline_code"), "airline_key")
-              .join(t["dim_status"], "status_key")
-              .withColumn("departure_month", month))
-    cancelled_occ = F.when(_cancelled(F.col("status"), labels), F.col("occurrence_id"))
-    delayed_occ = F.when(F.col("delay_min") > 0, F.col("occurrence_id"))
-    d = F.col("delay_min").cast("decimal(20,0)")
-    return (joined.groupBy("departure_month", "airline_code")
-            .agg(F.sum("ticket_count").cast("bigint").alias("tickets"),
-                 F.count_distinct("occurrence_id").alias("flights"),
-                 F.count_distinct(cancelled_occ).alias("cancelled_flights"),
-                 F.count_distinct(delayed_occ).alias("delayed_flights"),
-                 F.sum("price_usd").cast("decimal(22,2)").alias("sales_usd"),
-                 _exact_mean(F.sum(d), F.count(d)).alias("average_delay")))
+    delay = F.col("delay_min").cast("decimal(20,0)")
+    # One row per flight occurrence first, so that no fact row is copied for each distinct count.
+    flights = (fact.join(t["dim_airline"].select("airline_key", "airline_code"), "airline_key")
+               .join(t["dim_status"], "status_key")
+               .groupBy(month.alias("departure_month"), "airline_code", "occurrence_id")
+               .agg(F.sum("ticket_count").alias("tickets"), F.sum("price_usd").alias("sales"),
+                    F.max(_cancelled(F.col("status"), labels)).alias("cancelled"),
+                    F.max(F.col("delay_min") > 0).alias("delayed"),
+                    F.sum(delay).alias("delay"), F.count(delay).alias("known_delays")))
+    occurrence = F.col("occurrence_id")
+    return (flights.groupBy("departure_month", "airline_code")
+            .agg(F.sum("tickets").cast("bigint").alias("tickets"),
+                 F.count(occurrence).alias("flights"),
+                 F.count(F.when(F.col("cancelled"), occurrence)).alias("cancelled_flights"),
+                 F.count(F.when(F.col("delayed"), occurrence)).alias("delayed_flights"),
+                 F.sum("sales").cast("decimal(22,2)").alias("sales_usd"),
+                 _exact_mean(F.sum("delay"), F.sum("known_delays")).alias("average_delay")))
 
 
 def approx_total_flights(t: Tables, rsd: float = 0.01) -> DataFrame:
