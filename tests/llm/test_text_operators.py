@@ -105,6 +105,16 @@ def test_repeated_passage_leaves_the_later_document(docs):
     assert got[3].text is None and got[7].text == "one two"
 
 
+def texts_left(spark, texts):
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_dedup.remove_repeated_lines(data).orderBy("doc_id").collect()]
+
+
+def test_copy_of_short_lines_leaves(spark):
+    menu = "\n".join(WORDS)
+    assert texts_left(spark, [menu, menu]) == [menu, ""]
+
+
 def test_common_blocks_follow_order():
     assert line_dedup.common_blocks([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 3), (4, 5)]
     assert line_dedup.common_blocks([], [1]) == []

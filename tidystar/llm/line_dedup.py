@@ -1,11 +1,11 @@
 """Remove passages that repeat an earlier document, found by aligning the two documents.
 
 A line here is a sentence or the rest of a text line, so that a passage inside a longer line
-is found too.  Every line of some length has an owner, the document with the smallest id that
-holds it.  A document is aligned with the owners of its lines only, so a line in very many
-documents gives one pair per document.  The alignment is a patience diff: lines that occur
+is found too.  From each line on, the shortest run of lines with enough words has an owner,
+the document with the smallest id that holds the run.  A document is aligned with the owners
+of its runs only, so a run in very many documents gives one pair per document.  The alignment is a patience diff: lines that occur
 once in both documents and keep their order anchor it, and equal neighbours extend the
-blocks.  Blocks of enough words go from the later document.  The owner of a line never loses
+blocks.  Blocks of enough words go from the later document.  The owner of a run never loses
 it, so no passage disappears from the corpus.
 """
 
@@ -27,8 +27,6 @@ from tidystar.llm.text_arrays import (
 from tidystar.llm.workers import prepare_workers
 from tidystar.session import materialize
 
-#: Shorter lines do not make documents partners, but belong to a block around them.
-MIN_LINE_WORDS = 4
 #: Aligned blocks of fewer words stay.
 MIN_BLOCK_WORDS = 20
 _TABLE = byte_table(lower=False)
@@ -62,6 +60,16 @@ def document_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[a:b].view(np.int64), counts[a:b].astype(np.int32)
 
 
+def run_keys(lines: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of the shortest runs of at least ``MIN_BLOCK_WORDS`` words from each line on."""
+    lines, words = lines[words > 0], words[words > 0]
+    total = np.append(0, np.cumsum(words))
+    stops = np.searchsorted(total, total[:-1] + MIN_BLOCK_WORDS)
+    starts = np.flatnonzero(stops < len(total))
+    return np.unique(hash_spans(np.arange(len(lines)), starts, stops[starts],
+                                lines.view(np.uint64))).view(np.int64)
+
+
 def _increasing(values: list[int]) -> list[int]:
     """Indexes of a longest increasing subsequence."""
     tails: list[int] = []
@@ -132,18 +140,17 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 [batch.column("doc_id"), batch.column("content"),
                  pa.array([x for x, _ in found], pa.list_(pa.int64())),
                  pa.array([n for _, n in found], pa.list_(pa.int32())),
-                 pa.array([np.unique(x[n >= MIN_LINE_WORDS]) for x, n in found],
-                          pa.list_(pa.int64()))],
+                 pa.array([run_keys(x, n) for x, n in found], pa.list_(pa.int64()))],
                 ["doc_id", "content", "lines", "words", "shared"])
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.xxhash64(text).alias("content"), F.col(text).alias("text"))
     lines = materialize(rows.filter("doc_id is not null and text is not null")
                         .mapInArrow(read, kind), "document-lines")
-    holders = lines.select("doc_id", F.explode("shared").alias("line"))
-    owners = (holders.groupBy("line").agg(F.min("doc_id").alias("owner"),
+    holders = lines.select("doc_id", F.explode("shared").alias("run"))
+    owners = (holders.groupBy("run").agg(F.min("doc_id").alias("owner"),
                                           F.max("doc_id").alias("last"))
-              .filter("last > owner").select("line", "owner"))
-    pairs = (holders.join(owners, "line").filter("doc_id > owner")
+              .filter("last > owner").select("run", "owner"))
+    pairs = (holders.join(owners, "run").filter("doc_id > owner")
              .select("doc_id", "owner").distinct())
     aligned = (pairs.join(lines.select("doc_id", "content", "lines", "words"), "doc_id")
                .join(lines.select(F.col("doc_id").alias("owner"),
