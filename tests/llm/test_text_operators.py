@@ -115,6 +115,12 @@ def test_copy_of_short_lines_leaves(spark):
     assert texts_left(spark, [menu, menu]) == [menu, ""]
 
 
+def test_passage_leaves_whatever_document_holds_it_whole(spark):
+    a, b, c = sentence(11, 12), sentence(12, 12), sentence(13, 5)
+    texts = [a, b, f"{a} {b}", f"{a} {b} {c}", f"{a} {b} {c}"]
+    assert texts_left(spark, texts) == [a, b, f"{a} {b}", c, ""]
+
+
 def test_common_blocks_follow_order():
     assert line_dedup.common_blocks([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 3), (4, 5)]
     assert line_dedup.common_blocks([], [1]) == []

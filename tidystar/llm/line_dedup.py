@@ -1,8 +1,8 @@
 """Remove passages that repeat an earlier document, found by aligning the two documents.
 
 A line here is a sentence or the rest of a text line, so that a passage inside a longer line
-is found too.  From each line on, the shortest run of lines with enough words has an owner,
-the document with the smallest id that holds the run.  A document is aligned with the owners
+is found too.  From each line on and up to each line, the shortest run of lines with enough
+words has an owner, the document with the smallest id that holds the run.  A document is aligned with the owners
 of its runs only, so a run in very many documents gives one pair per document.  The alignment is a patience diff: lines that occur
 once in both documents and keep their order anchor it, and equal neighbours extend the
 blocks.  Blocks of enough words go from the later document.  The owner of a run never loses
@@ -60,13 +60,25 @@ def document_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[a:b].view(np.int64), counts[a:b].astype(np.int32)
 
 
-def run_keys(lines: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of the shortest runs of at least ``MIN_BLOCK_WORDS`` words from each line on."""
-    lines, words = lines[words > 0], words[words > 0]
+def shortest_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, stops) of the shortest runs of lines with enough words, from each line on and
+    up to each line.
+
+    Those inside a longer run cover all its lines.  Each line has a word at least.
+    """
     total = np.append(0, np.cumsum(words))
-    stops = np.searchsorted(total, total[:-1] + MIN_BLOCK_WORDS)
+    stops = np.searchsorted(total, total + MIN_BLOCK_WORDS)
     starts = np.flatnonzero(stops < len(total))
-    return np.unique(hash_spans(np.arange(len(lines)), starts, stops[starts],
+    back = np.searchsorted(total, total - MIN_BLOCK_WORDS, side="right") - 1
+    # Where the run without its last line is long enough too, no run from a line on is the same.
+    ends = np.flatnonzero((back >= 0) & (np.append(0, total[:-1]) - total[back] >= MIN_BLOCK_WORDS))
+    return np.append(starts, back[ends]), np.append(stops[starts], ends)
+
+
+def run_keys(lines: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of the shortest runs of a text."""
+    lines, words = lines[words > 0], words[words > 0]
+    return np.unique(hash_spans(np.arange(len(lines)), *shortest_runs(words),
                                 lines.view(np.uint64))).view(np.int64)
 
 
