@@ -121,9 +121,24 @@ def test_passage_leaves_whatever_document_holds_it_whole(spark):
     assert texts_left(spark, texts) == [a, b, f"{a} {b}", c, ""]
 
 
-def test_common_blocks_follow_order():
-    assert line_dedup.common_blocks([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 3), (4, 5)]
-    assert line_dedup.common_blocks([], [1]) == []
+def test_passages_held_twice_or_in_another_order_leave(spark):
+    a, b, c = sentence(21, 25), sentence(22, 25), sentence(23, 25)
+    assert texts_left(spark, [f"{a} {b} {a}", a, f"{b} {a}", f"{c} {a} {c}\n\n{b} {a}"]) \
+        == [f"{a} {b} {a}", "", "", f"{c} {c}\n\n"]
+    parts = [sentence(k, 25) for k in range(30, 37)]
+    later = [parts[5], parts[1], parts[2], parts[6], parts[4]]
+    assert texts_left(spark, [" ".join(parts[:5]), " ".join(later)])[1] == f"{parts[5]} {parts[6]} "
+
+
+def test_shortest_runs_cover_every_longer_run():
+    draw = random.Random(4)
+    words = np.array([draw.choice([1, 2, 5, 9, 15, 30]) for _ in range(60)])
+    runs = list(zip(*map(np.ndarray.tolist, line_dedup.shortest_runs(words))))
+    assert len(set(runs)) == len(runs)
+    for a in range(60):
+        for b in range(a + 1, 61):
+            covered = {i for x, y in runs if a <= x and y <= b for i in range(x, y)}
+            assert covered == (set(range(a, b)) if words[a:b].sum() >= 20 else set())
 
 
 def test_contained_items(spark, docs):

@@ -1,18 +1,16 @@
-"""Remove passages that repeat an earlier document, found by aligning the two documents.
+"""Remove passages that repeat an earlier document.
 
 A line here is a sentence or the rest of a text line, so that a passage inside a longer line
-is found too.  From each line on and up to each line, the shortest run of lines with enough
-words has an owner, the document with the smallest id that holds the run.  A document is aligned with the owners
-of its runs only, so a run in very many documents gives one pair per document.  The alignment is a patience diff: lines that occur
-once in both documents and keep their order anchor it, and equal neighbours extend the
-blocks.  Blocks of enough words go from the later document.  The owner of a run never loses
-it, so no passage disappears from the corpus.
+is found too.  A passage is a run of consecutive lines with enough words.  Every passage
+consists of shortest runs: from each line on and up to each line, as few lines as hold enough
+words.  Each shortest run has an owner, the document with the smallest id that holds it, and
+goes from all later documents.  So no pair of documents is compared, and a passage goes
+wherever, in whatever order and however often either document holds it.  The owner of a run
+loses its lines only to documents before it, so no passage disappears from the corpus.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +25,7 @@ from tidystar.llm.text_arrays import (
 from tidystar.llm.workers import prepare_workers
 from tidystar.session import materialize
 
-#: Aligned blocks of fewer words stay.
+#: Repeated runs of lines with fewer words stay.
 MIN_BLOCK_WORDS = 20
 _TABLE = byte_table(lower=False)
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
@@ -42,24 +40,6 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins[:-1])
 
 
-def document_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(line hashes, words per line) of each text; outer white space does not count."""
-    for _, data, offsets in text_slices(texts):
-        if not len(data):
-            yield from [(np.zeros(0, np.int64), np.zeros(0, np.int32))] * (len(offsets) - 1)
-            continue
-        starts = _line_starts(data, offsets)
-        first, last, _ = spans(data, offsets, WHITE_SPACE)
-        word = np.append(np.searchsorted(first, starts), len(first))
-        counts = np.diff(word)
-        full = counts > 0
-        hashes = np.zeros(len(starts), np.uint64)
-        hashes[full] = hash_spans(data, first[word[:-1][full]], last[word[1:][full] - 1], _TABLE)
-        borders = np.searchsorted(starts, offsets)
-        for a, b in zip(borders[:-1], borders[1:]):
-            yield hashes[a:b].view(np.int64), counts[a:b].astype(np.int32)
-
-
 def shortest_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(starts, stops) of the shortest runs of lines with enough words, from each line on and
     up to each line.
@@ -75,136 +55,97 @@ def shortest_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(starts, back[ends]), np.append(stops[starts], ends)
 
 
-def run_keys(lines: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of the shortest runs of a text."""
-    lines, words = lines[words > 0], words[words > 0]
-    return np.unique(hash_spans(np.arange(len(lines)), *shortest_runs(words),
-                                lines.view(np.uint64))).view(np.int64)
-
-
-def _increasing(values: list[int]) -> list[int]:
-    """Indexes of a longest increasing subsequence."""
-    tails: list[int] = []
-    ends: list[int] = []
-    before = []
-    for i, value in enumerate(values):
-        k = bisect_left(tails, value)
-        before.append(ends[k - 1] if k else -1)
-        tails[k:k + 1] = [value]
-        ends[k:k + 1] = [i]
-    chain, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    return chain[::-1]
-
-
-def common_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Blocks (start, stop) of ``later`` that a patience diff aligns with ``earlier``."""
-    once_earlier = {x for x, n in Counter(earlier).items() if n == 1}
-    once = {x for x, n in Counter(later).items() if n == 1 and x in once_earlier}
-    place = {x: i for i, x in enumerate(earlier) if x in once}
-    anchors = [(place[x], j) for j, x in enumerate(later) if x in once]
-    blocks: list[tuple[int, int]] = []
-    low_i = low_j = 0
-    for k in _increasing([i for i, _ in anchors]):
-        i, j = anchors[k]
-        if j < low_j:
-            continue  # inside the block before
-        start, a = j, i
-        while start > low_j and a > low_i and earlier[a - 1] == later[start - 1]:
-            start, a = start - 1, a - 1
-        while j < len(later) and i < len(earlier) and earlier[i] == later[j]:
-            i, j = i + 1, j + 1
-        if blocks and blocks[-1][1] == start:
-            start = blocks.pop()[0]
-        blocks.append((start, j))
-        low_i, low_j = i, j
-    return blocks
-
-
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        removed = []
-        columns = [batch.column(x) for x in ("owner_lines", "lines", "words")]
-        for row in range(batch.num_rows):
-            earlier, later, words = (c[row].values.to_numpy() for c in columns)
-            gone = [i for a, b in common_blocks(earlier.tolist(), later.tolist())
-                    if words[a:b].sum() >= MIN_BLOCK_WORDS for i in range(a, b)]
-            removed.append(gone)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("content"),
-             pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "content", "removed"])
-
-
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, content, removed): the line numbers that go from each later document.
-
-    ``content`` is a hash of the text, which tells rows with a repeated id apart.
+def document_runs(texts: pa.Array
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(line starts, first lines, last lines, hashes) of the shortest runs of each text.
+
+    White space around a line does not count, and a blank line belongs to the line before it.
     """
+    for _, data, offsets in text_slices(texts):
+        first, last, _ = spans(data, offsets, WHITE_SPACE)
+        begins = _line_starts(data, offsets)
+        word = np.append(np.searchsorted(first, begins), len(first))
+        full = np.diff(word) > 0
+        begins, word = begins[full], np.append(word[:-1][full], len(first))
+        lines = hash_spans(data, first[word[:-1]], last[word[1:] - 1], _TABLE)
+        starts, stops = shortest_runs(np.diff(word))
+        document = np.searchsorted(offsets, begins, side="right")
+        inside = document[starts] == document[stops - 1]
+        starts, stops = starts[inside], stops[inside]
+        order = np.argsort(starts, kind="stable")
+        starts, stops = starts[order], stops[order]
+        hashes = hash_spans(np.arange(len(lines)), starts, stops, lines).view(np.int64)
+        line = np.searchsorted(begins, offsets)
+        run = np.searchsorted(starts, line)
+        for k, offset in enumerate(offsets[:-1]):
+            a, b = run[k], run[k + 1]
+            yield (begins[line[k]:line[k + 1]] - offset, starts[a:b] - line[k],
+                   stops[a:b] - 1 - line[k], hashes[a:b])
+
+
+def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, runs): hashes of the shortest runs that an earlier document holds."""
     prepare_workers(docs.sparkSession)
-    kind = "doc_id long, content long, lines array<long>, words array<int>, shared array<long>"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(document_lines(batch.column("text")))
+            runs = [np.unique(x) for *_, x in document_runs(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("content"),
-                 pa.array([x for x, _ in found], pa.list_(pa.int64())),
-                 pa.array([n for _, n in found], pa.list_(pa.int32())),
-                 pa.array([run_keys(x, n) for x, n in found], pa.list_(pa.int64()))],
-                ["doc_id", "content", "lines", "words", "shared"])
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
-                       F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-    lines = materialize(rows.filter("doc_id is not null and text is not null")
-                        .mapInArrow(read, kind), "document-lines")
-    holders = lines.select("doc_id", F.explode("shared").alias("run"))
-    owners = (holders.groupBy("run").agg(F.min("doc_id").alias("owner"),
-                                          F.max("doc_id").alias("last"))
-              .filter("last > owner").select("run", "owner"))
-    pairs = (holders.join(owners, "run").filter("doc_id > owner")
-             .select("doc_id", "owner").distinct())
-    aligned = (pairs.join(lines.select("doc_id", "content", "lines", "words"), "doc_id")
-               .join(lines.select(F.col("doc_id").alias("owner"),
-                                  F.col("lines").alias("owner_lines")), "owner")
-               .select("doc_id", "content", "owner_lines", "lines", "words")
-               .mapInArrow(_align, "doc_id long, content long, removed array<int>"))
-    return (aligned.filter(F.size("removed") > 0).groupBy("doc_id", "content")
-            .agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")))
+                [batch.column("doc_id"), pa.array(runs, pa.list_(pa.int64()))],
+                ["doc_id", "runs"])
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    holders = materialize(rows.filter("doc_id is not null and text is not null")
+                          .mapInArrow(read, "doc_id long, runs array<long>"), "document-runs"
+                          ).select("doc_id", F.explode("runs").alias("run"))
+    # Stored, so that the join reads two plain shuffles and can split a run in very many documents.
+    owners = materialize(holders.groupBy("run").agg(F.min("doc_id").alias("owner"),
+                                                    F.max("doc_id").alias("last"))
+                         .filter("last > owner").select("run", "owner"), "run-owners")
+    return (holders.join(owners, "run").filter("doc_id > owner")
+            .groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
+
+
+def _without_runs(text: str, begins: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+                  ) -> tuple[str, int]:
+    """``text`` without the lines of the given runs, and their number."""
+    edges = np.bincount(firsts, minlength=len(begins) + 1) \
+        - np.bincount(lasts + 1, minlength=len(begins) + 1)
+    keep = np.cumsum(edges)[:-1] == 0
+    data = np.frombuffer(text.encode(), np.uint8)
+    bounds = np.append(begins, len(data))
+    bounds[0] = 0
+    return data[np.repeat(keep, np.diff(bounds))].tobytes().decode(), int((~keep).sum())
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                           ) -> DataFrame:
     """``docs`` without the passages that repeat an earlier document.
 
-    Adds ``removed_lines`` and ``removed_words``.  An exact copy of an earlier document
-    keeps an empty text.  Rows with a null id or text, and rows that share an id, are not
-    compared with each other and stay as they are.
+    Adds ``removed_lines`` (blank ones do not count) and ``removed_words``.  An exact copy of
+    an earlier document of enough words keeps an empty text.  Rows with a null id or text stay
+    as they are, and rows that share an id are not compared with each other.
     """
     docs = docs.drop("removed_lines", "removed_words")
-    gone = materialize(repeated_lines(docs, doc_id, text), "repeated-lines").select(
-        F.col("doc_id").alias("_id"), F.col("content").alias("_content"),
-        F.col("removed").alias("_removed"))
-    joined = docs.join(gone, (F.col(doc_id).cast("long") == F.col("_id"))
-                       & (F.xxhash64(text) == F.col("_content")), "left").drop("_id", "_content")
+    gone = materialize(repeated_runs(docs, doc_id, text), "repeated-runs").select(
+        F.col("doc_id").alias("_id"), F.col("runs").alias("_runs"))
+    joined = docs.join(gone, F.col(doc_id).cast("long") == F.col("_id"), "left").drop("_id")
     names = docs.columns
     schema = T.StructType([*docs.schema.fields, T.StructField("removed_lines", T.LongType()),
                            T.StructField("removed_words", T.LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(text).to_pylist(), batch.column("_removed").to_pylist()
+            texts, runs = batch.column(text).to_pylist(), batch.column("_runs")
             counts = [(0, 0)] * len(texts)
-            for row, lines in enumerate(removed):
-                if lines:
-                    data = np.frombuffer(texts[row].encode(), np.uint8)
-                    bounds = _line_starts(data, np.array([0, len(data)]))
-                    keep = np.ones(len(bounds), bool)
-                    keep[lines] = False
-                    mask = np.repeat(keep, np.diff(np.append(bounds, len(data))))
+            touched = np.flatnonzero(runs.is_valid())
+            found = document_runs(batch.column(text).take(pa.array(touched)))
+            for row, (begins, firsts, lasts, hashes) in zip(touched.tolist(), found):
+                repeated = np.isin(hashes, runs[row].values.to_numpy())
+                if repeated.any():
                     before = len(texts[row].split())
-                    texts[row] = data[mask].tobytes().decode()
-                    counts[row] = len(lines), before - len(texts[row].split())
+                    texts[row], lines = _without_runs(texts[row], begins, firsts[repeated],
+                                                      lasts[repeated])
+                    counts[row] = lines, before - len(texts[row].split())
             columns = {name: batch.column(name) for name in names}
             columns[text] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(
