@@ -171,6 +171,33 @@ def test_line_measures(spark):
     assert got[1].kept and not got[2].kept and got[3].n_failed_lines == 2 and got[4].n_words == 0
 
 
+@pytest.mark.parametrize("length", [20, 3000])
+def test_code_lengths_use_the_longest_known_context(length):
+    draw = random.Random(length)
+    known = "".join(draw.choices("abcdefgh", [400, 200, 90, 40, 9, 4, 2, 1], k=length)).encode()
+    follow = {}
+    for i, symbol in enumerate(known):
+        for order in range(4):
+            context = (b"   " + known)[i + 3 - order:i + 3]
+            follow.setdefault(context, []).append(symbol)
+
+    def cost(context, symbol):
+        seen = follow.get(context, [])
+        if context and len(seen) < language.MIN_CONTEXT:
+            return cost(context[1:], symbol)
+        total = len(seen) + len(set(seen))
+        if symbol in seen:
+            return -np.log2(seen.count(symbol) / total)
+        return -np.log2(len(set(seen)) / total) + (cost(context[1:], symbol) if context else 8)
+    grams, counts = np.unique(language._grams(np.frombuffer(known, np.uint8), np.array([0, length])),
+                              return_counts=True)
+    trees = language.ContextTrees(["x"], grams.astype(np.int64), counts[:, None].astype(float))
+    text = "".join(draw.choice("abcdefghz") for _ in range(300)).encode()
+    want = sum(cost((b"   " + text)[i:i + 3], x) for i, x in enumerate(text))
+    got = trees.code_lengths(np.frombuffer(text, np.uint8), np.array([0, 300]))
+    assert got[0, 0] == pytest.approx(want, rel=1e-5)
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(9)
     make = lambda words: " ".join(draw.choice(words) for _ in range(30))

@@ -25,6 +25,8 @@ ORDER = 3
 MIN_CONTEXT = 32
 UNKNOWN = "und"
 _PAD = 32
+#: Ends every sorted list of contexts, so that a search for any context stays inside.
+_NO_CONTEXT = 1 << 32
 _LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
@@ -94,6 +96,7 @@ class ContextTrees:
         width, n = len(alphabet) + 1, len(languages)
         bits = np.full((1, width, n), 8.0, np.float32)
         keys = np.zeros(1, np.int64)
+        levels = []
         for order in range(ORDER + 1):
             contexts = (grams >> 8) & ((1 << 8 * order) - 1)
             known, which = np.unique(contexts, return_inverse=True)
@@ -103,28 +106,26 @@ class ContextTrees:
             inside = wanted[which]
             table = np.zeros((int(wanted.sum()), width, n), np.float32)
             np.add.at(table, (place[which[inside]], symbols[inside]), counts[inside])
-            shorter = bits[self._find(keys, known[wanted] & ((1 << 8 * max(order - 1, 0)) - 1))]
+            shorter = bits[np.searchsorted(keys, known[wanted] & ((1 << 8 * max(order - 1, 0)) - 1))]
             total = table.sum(axis=1, keepdims=True)
             distinct = (table > 0).sum(axis=1, keepdims=True)
             with np.errstate(divide="ignore", invalid="ignore"):
                 own = -np.log2(table / (total + distinct))
                 escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0)
             bits = np.where(table > 0, own, escape + shorter).astype(np.float32)
-            keys = known[wanted]
-            if order == ORDER - 1:
-                self._short_keys, self._short_bits = keys, bits
-        self._keys, self._bits = keys, bits
-        # From the three bytes before a position to the row of its longest known context.
-        size = len(self._symbol)
-        self._rows = np.concatenate([self._bits, self._short_bits])
-        base = len(self._keys)
-        short = np.full(size ** 2, -1, np.int64)
-        short[self._short_keys] = base + np.arange(len(self._short_keys))
-        self._short = np.where(short >= 0, short, base)
-
-    @staticmethod
-    def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        return np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            keys = np.append(known[wanted], _NO_CONTEXT)
+            levels.append((keys, bits))
+        self._keys = keys
+        self._rows = np.concatenate([bits for _, bits in reversed(levels)])
+        # From the two bytes before a position to the row of their longest known context.
+        pairs = np.arange(1 << 8 * (ORDER - 1))
+        self._short = np.zeros(len(pairs), np.int64)
+        base = len(self._rows)
+        for order, (keys, bits) in enumerate(levels[:-1]):
+            base -= len(bits)
+            contexts = pairs & ((1 << 8 * order) - 1)
+            at = np.searchsorted(keys, contexts)
+            self._short = np.where(keys[at] == contexts, base + at, self._short)
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits for each text (rows) under each language (columns)."""
@@ -133,7 +134,7 @@ class ContextTrees:
         if len(full):
             codes, which = np.unique(_grams(data, offsets), return_inverse=True)
             contexts = (codes >> 8).astype(np.int64)
-            at = self._find(self._keys, contexts)
+            at = np.searchsorted(self._keys, contexts)
             rows = np.where(self._keys[at] == contexts, at, self._short[contexts & 0xFFFF])
             bits = self._rows[rows, self._symbol[codes & 255]]
             result[full] = np.add.reduceat(bits[which], offsets[full], axis=0, dtype=np.float64)
