@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystar.llm import (
-    bpe, decontaminate, jaccard_join, language, line_dedup, line_quality, quality_neighbours,
-    secret_scan, token_files, toxicity,
+    bpe, chat_trees, collocations, decontaminate, jaccard_join, language, line_dedup, line_quality,
+    quality_neighbours, ranked_search, secret_scan, token_files, toxicity,
 )
 from tidystar.llm.folds import held_out
 from tidystar.sources.landing import read_table
@@ -95,3 +95,20 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality_neighbours.fit(_labelled(spark, source_dir, "quality"))
     rows = _documents(spark, source_dir).select("doc_id", "text")
     return _scored(quality_neighbours.score(rows, model), 0.3)
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two to five words in every language."""
+    return collocations.collocations(_documents(spark, source_dir))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranked_search.rank_documents(_documents(spark, source_dir),
+                                        read_table(spark, source_dir, "benchmark"))
+
+
+def chat_sequences_read_back(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from packed training sequences."""
+    ranks = _vocabulary("byte_bpe_50k.tiktoken")
+    return chat_trees.conversation_digests(chat_trees.pack(conversations, ranks), ranks)
