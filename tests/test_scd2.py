@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidystar.functions.keys import OPEN_END
 from tidystar.operators.dimensions import seed_tables
-from tidystar.operators.scd2 import fold_passenger, merge_history
+from tidystar.operators.scd2 import OBSERVED, fold_partition, merge_history
 
 A = ("M", 30, "GT")
 B = ("F", 31, "GT")
@@ -115,12 +115,43 @@ def test_fold_matches_sequential_model():
             obs[(b, rng.randint(0, 10))] = rng.choice(choices)
         listed = [(b, tt, a) for (b, tt), a in obs.items()]
         pdf = pd.DataFrame({
-            "kind": [1] * len(listed), "passenger_id": ["P"] * len(listed),
+            "kind": OBSERVED, "passenger_id": "P", "part": 0, "split": False, "start": 0,
             "batch": [b for b, _, _ in listed], "t": [tt for _, tt, _ in listed],
             "gender": [a[0] for _, _, a in listed],
             "age": [a[1] for _, _, a in listed], "nationality": [a[2] for _, _, a in listed]})
-        out = fold_passenger(pdf)
+        out = pd.concat(fold_partition([pdf.sort_values(["batch", "t"])]))
         versions = out[out["kind"] == "v"]
         got = {int(r.t): (r.gender, None if pd.isna(r.age) else int(r.age), r.nationality)
                for r in versions.itertuples()}
         assert got == sequential_model(listed)
+
+
+def history_rows(dim):
+    return sorted((r.passenger_id, r.valid_from, r.valid_to, r.is_current, r.gender, r.age or -1,
+                   r.nationality, r.passenger_key) for r in dim.collect())
+
+
+def test_ranges_of_a_large_passenger_equal_one_fold(spark):
+    """A tenth of the rows belongs to one passenger; ranges of 15 rows give the same history."""
+    rng = random.Random(11)
+
+    def observed(batches, calm):
+        rows = {}
+        for b in batches:
+            for _ in range(60):
+                pid = "GRP" if rng.random() < 0.5 else f"P{rng.randint(1, 9)}"
+                day = dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 40),
+                                                             hours=rng.choice([0, 12]))
+                rows[(b, pid, day)] = A if calm and rng.random() < 0.9 else rng.choice([A, B, C])
+        return [(*key, *attrs) for key, attrs in rows.items()]
+
+    columns = ("batch string, passenger_id string, t timestamp_ntz, gender string, age smallint, "
+               "nationality string")
+    for calm in (False, True):
+        whole = ranged = seed_tables(spark)["dim_passenger"]
+        for batches in (["f1", "f2", "f3"], ["f4", "f5"]):
+            obs = spark.createDataFrame(observed(batches, calm), columns)
+            whole, links = merge_history(whole, obs)
+            ranged, ranged_links = merge_history(ranged, obs, range_rows=15)
+            assert history_rows(ranged) == history_rows(whole)
+            assert sorted(map(tuple, ranged_links.collect())) == sorted(map(tuple, links.collect()))

@@ -8,22 +8,27 @@ version starts at t (closing the covering one there, or ending at the next store
 lies before all of them).  Versions are never removed or joined, so the result depends on the
 order batches arrive in, and a late observation can split a stored version.
 
-The merge is exact per passenger and independent across passengers, so observations are
-hash-partitioned by passenger id, sorted inside each partition by (passenger, load order) by
-Spark, and folded in one sequential pass per partition with ``mapInPandas`` (no per-group
-pandas overhead).  Only passengers present in the loaded batches are
-touched; every other stored version passes through unchanged.  Timestamps travel as whole
-epoch seconds computed from their fields, so no session time zone is involved.
+Passengers are independent, so observations are partitioned by passenger, sorted in load order by
+Spark and folded with ``mapInPandas``.  A passenger with very many observations (a group-booking
+placeholder, say) is cut into time ranges that are folded in parallel.  A range needs one thing
+from those before it: the version in force at its start, which may change from batch to batch.
+Each range reports that border version whenever a batch changed it, and ranges whose incoming
+border differs from the one they were folded with are folded again until none does.  Range n is
+right after n rounds at the latest; two or three rounds are usual.
+
+Only passengers present in the loaded batches are touched; every other stored version passes
+through unchanged.  Timestamps travel as whole epoch seconds computed from their fields, so no
+session time zone is involved.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidystar.functions.keys import OPEN_END, epoch_seconds, from_epoch_seconds, ts_literal
 from tidystar.operators.surrogate import max_key, number_rows
@@ -32,18 +37,20 @@ from tidystar.session import materialize, ship_package
 
 ATTRIBUTES = ("gender", "age", "nationality")
 
-_FOLD_INPUT = ("kind", "passenger_id", "batch", "t", "gender", "age", "nationality")
-FOLD_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),          # 'v' version, 'l' link
-    T.StructField("passenger_id", T.StringType()),
-    T.StructField("batch", T.StringType()),         # 'v': batch that added it; 'l': its batch
-    T.StructField("t", T.LongType()),               # 'v': start; 'l': observation time
-    T.StructField("next_t", T.LongType()),          # 'v': next version's start, null if last
-    T.StructField("cover_t", T.LongType()),         # 'l': start of the covering version
-    T.StructField("gender", T.StringType()),
-    T.StructField("age", T.IntegerType()),
-    T.StructField("nationality", T.StringType()),
-])
+#: Observations and stored versions of one passenger that one task folds.  Ranges end at
+#: midnight, so a day with more stays whole; a passenger has at most one observation a second
+#: and batch.
+RANGE_ROWS = 50_000
+_DAY = 86_400
+
+STORED, OBSERVED, BORDER = 0, 1, 2
+_FOLD_COLUMNS = ("kind", "passenger_id", "part", "split", "batch", "t", "start", *ATTRIBUTES)
+# kind: 'v' a version, 'l' the version that covers an observation, 'b' a border version.
+# batch: 'v' the one that added it, null if stored before; 'l', 'b' the one just applied.
+# t: 'v' start, 'l' time of the observation, 'b' time of the last change in the batch.
+# start: 'l', 'b' start of the version meant.  next_t: 'v' start of the next version in range.
+FOLD_SCHEMA = ("kind string, passenger_id string, part int, batch string, t long, start long, "
+               "next_t long, gender string, age int, nationality string")
 
 
 def observations(rows: DataFrame) -> DataFrame:
@@ -56,130 +63,150 @@ def observations(rows: DataFrame) -> DataFrame:
                                                     for c in ATTRIBUTES]))
 
 
-def _age(value) -> int | None:
-    return None if value is None or pd.isna(value) else int(value)
-
+class _RangeFold:
+    """Merge state of one time range of one passenger."""
 
-class _PassengerFold:
-    """Merge state of one passenger: version starts, their attributes and who added them."""
-
-    def __init__(self, pid: str):
-        self.pid = pid
+    def __init__(self, passenger_id: str, part: int, split: bool):
+        self.key = (passenger_id, part)
+        self.split = split
         self.starts: list[int] = []
         self.values: dict[int, tuple] = {}
         self.added_by: dict[int, str | None] = {}
-
-    def stored(self, t: int, attrs: tuple) -> None:
-        """A stored version; stored versions arrive in start order before observations."""
-        self.starts.append(t)
+        self.border: tuple | None = None          # (start, attributes) from earlier ranges
+        self.reported: tuple | None = None
+        self.last: tuple = (None, 0)              # batch and time of the row applied last
+
+    def apply(self, kind: int, batch: str | None, t: int, start: int, attrs: tuple
+              ) -> Iterator[tuple]:
+        """Apply one row in load order; yield border and link rows."""
+        if self.split and batch != self.last[0]:
+            yield from self.report()
+        self.last = (batch, t)
+        if kind == STORED:
+            self._add(t, attrs, None)
+        elif kind == BORDER:
+            self.border = (start, attrs)
+        else:
+            yield ("l", *self.key, batch, t, self._observe(batch, t, attrs), None, None, None, None)
+
+    def _add(self, t: int, attrs: tuple, batch: str | None) -> None:
+        self.starts.insert(bisect_right(self.starts, t), t)
         self.values[t] = attrs
-        self.added_by[t] = None
+        self.added_by[t] = batch
 
-    def observe(self, batch: str, t: int, attrs: tuple) -> int:
+    def _observe(self, batch: str | None, t: int, attrs: tuple) -> int:
         """Apply one observation; return the start of the version covering ``t`` after it."""
-        starts = self.starts
-        j = bisect_right(starts, t)
-        if j and starts[j - 1] == t:           # a version starts here: overwrite it
+        before = bisect_right(self.starts, t)
+        start = self.starts[before - 1] if before else None
+        if start == t:                            # a version starts here: overwrite it
             self.values[t] = attrs
             return t
-        if j and self.values[starts[j - 1]] == attrs:
-            return starts[j - 1]               # covered with equal attributes: no change
-        starts.insert(j, t)                    # new version at t
-        self.values[t] = attrs
-        self.added_by[t] = batch
+        cover = (start, self.values[start]) if before else self.border
+        if cover and cover[1] == attrs:           # covered with equal attributes: no change
+            return cover[0]
+        self._add(t, attrs, batch)
         return t
 
-
-def _fold_rows(rows, out: dict[str, list]) -> None:
-    """Fold rows sorted by (passenger, kind, batch, t), appending output rows to ``out``."""
-    current: _PassengerFold | None = None
-
-    def flush(fold: _PassengerFold) -> None:
-        starts = fold.starts
-        for k, start in enumerate(starts):
-            g, a, n = fold.values[start]
-            out["kind"].append("v")
-            out["passenger_id"].append(fold.pid)
-            out["batch"].append(fold.added_by[start])
-            out["t"].append(start)
-            out["next_t"].append(starts[k + 1] if k + 1 < len(starts) else None)
-            out["cover_t"].append(None)
-            out["gender"].append(g)
-            out["age"].append(a)
-            out["nationality"].append(n)
-
-    for pid, kind, batch, t, g, a, n in rows:
-        if current is None or pid != current.pid:
-            if current is not None:
-                flush(current)
-            current = _PassengerFold(pid)
-        attrs = (g, _age(a), n)
-        if kind == 0:
-            current.stored(int(t), attrs)
-            continue
-        cover = current.observe(batch, int(t), attrs)
-        out["kind"].append("l")
-        out["passenger_id"].append(pid)
-        out["batch"].append(batch)
-        out["t"].append(int(t))
-        out["next_t"].append(None)
-        out["cover_t"].append(cover)
-        out["gender"].append(None)
-        out["age"].append(None)
-        out["nationality"].append(None)
-    if current is not None:
-        flush(current)
-
-
-def _frame(out: dict[str, list]) -> pd.DataFrame:
-    return pd.DataFrame({
-        "kind": out["kind"], "passenger_id": out["passenger_id"], "batch": out["batch"],
-        "t": pd.array(out["t"], dtype="Int64"), "next_t": pd.array(out["next_t"], dtype="Int64"),
-        "cover_t": pd.array(out["cover_t"], dtype="Int64"), "gender": out["gender"],
-        "age": pd.array(out["age"], dtype="Int32"), "nationality": out["nationality"]})
-
-
-def _empty_out() -> dict[str, list]:
-    return {f.name: [] for f in FOLD_SCHEMA.fields}
-
-
-def fold_passenger(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one passenger's observations to its stored versions (see the module rule)."""
-    pdf = pdf.sort_values(["kind", "batch", "t"], kind="stable")
-    out = _empty_out()
-    _fold_rows(pdf[list(_FOLD_INPUT[1:])].assign(kind=pdf["kind"])[
-        ["passenger_id", "kind", "batch", "t", "gender", "age", "nationality"]]
-        .itertuples(index=False, name=None), out)
-    return _frame(out)
-
-
-def fold_partition(batches):
-    """mapInPandas body: rows arrive sorted by (passenger, kind, batch, t); a passenger's rows
-    may span Arrow batches, so the last passenger of a batch is held back until the next."""
-    held: list[tuple] = []
-    for pdf in batches:
-        rows = list(pdf[["passenger_id", "kind", "batch", "t", "gender", "age",
-                         "nationality"]].itertuples(index=False, name=None))
-        if not rows:
-            continue
-        last = rows[-1][0]
-        cut = len(rows)
-        while cut and rows[cut - 1][0] == last:
-            cut -= 1
-        if cut == 0:
-            held.extend(rows)
-            continue
-        out = _empty_out()
-        _fold_rows(held + rows[:cut], out)
-        held = rows[cut:]
-        yield _frame(out)
-    if held:
-        out = _empty_out()
-        _fold_rows(held, out)
-        yield _frame(out)
-
-
-def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def report(self) -> Iterator[tuple]:
+        """The version in force at the end of the range, if the last batch changed it."""
+        now = (self.starts[-1], self.values[self.starts[-1]]) if self.starts else self.border
+        if now != self.reported:
+            self.reported = now
+            yield ("b", *self.key, *self.last, now[0], None, *now[1])
+
+    def finish(self) -> Iterator[tuple]:
+        if self.split:
+            yield from self.report()
+        for start, following in zip(self.starts, [*self.starts[1:], None]):
+            yield ("v", *self.key, self.added_by[start], start, None, following,
+                   *self.values[start])
+
+
+def _fold_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Fold rows sorted by passenger, range, batch and time."""
+    fold: _RangeFold | None = None
+    for kind, passenger_id, part, split, batch, t, start, gender, age, nationality in rows:
+        if fold is None or fold.key != (passenger_id, part):
+            if fold:
+                yield from fold.finish()
+            fold = _RangeFold(passenger_id, part, split)
+        attrs = (gender, None if pd.isna(age) else int(age), nationality)
+        yield from fold.apply(kind, batch, t, start, attrs)
+    if fold:
+        yield from fold.finish()
+
+
+def fold_partition(frames: Iterator[pd.DataFrame], frame_rows: int = 10_000
+                   ) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body around :func:`_fold_rows`."""
+    def rows():
+        for frame in frames:
+            yield from frame[list(_FOLD_COLUMNS)].itertuples(index=False, name=None)
+
+    names = ["kind", "passenger_id", "part", "batch", "t", "start", "next_t", *ATTRIBUTES]
+    kinds = {"t": "Int64", "start": "Int64", "next_t": "Int64", "age": "Int32"}
+    ready: list[tuple] = []
+    for row in _fold_rows(rows()):
+        ready.append(row)
+        if len(ready) == frame_rows:
+            yield pd.DataFrame(ready, columns=names).astype(kinds)
+            ready = []
+    if ready:
+        yield pd.DataFrame(ready, columns=names).astype(kinds)
+
+
+def _fold(rows: DataFrame, name: str) -> DataFrame:
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.select(*_FOLD_COLUMNS).repartition(parts, "passenger_id", "part")
+                       .sortWithinPartitions("passenger_id", "part", "batch", "t")
+                       .mapInPandas(fold_partition, FOLD_SCHEMA), name)
+
+
+def _time_ranges(rows: DataFrame, range_rows: int) -> DataFrame:
+    """(passenger_id, day, part): the range of every day of the passengers in ``rows``."""
+    days = rows.groupBy("passenger_id", "day").agg(F.count("*").alias("n"))
+    in_order = Window.partitionBy("passenger_id").orderBy("day")
+    before = F.coalesce(F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    return (days.withColumn("share", F.floor(before / range_rows))
+            .select("passenger_id", "day", (F.dense_rank().over(
+                Window.partitionBy("passenger_id").orderBy("share")) - 1).alias("part")))
+
+
+def _fold_ranges(rows: DataFrame, range_rows: int) -> DataFrame:
+    """Fold passengers range by range until every range has seen the right border versions."""
+    key = ["passenger_id", "part"]
+    rows = rows.withColumn("day", F.floor(F.col("t") / _DAY))
+    rows = materialize(rows.drop("part", "split").join(_time_ranges(rows, range_rows),
+                                                       ["passenger_id", "day"])
+                       .withColumn("split", F.lit(True)).select(*_FOLD_COLUMNS), "range-rows")
+    last = rows.groupBy("passenger_id").agg(F.max("part").alias("last"))
+    folded, seen = _fold(rows, "passenger-ranges"), None
+    while True:
+        borders = (folded.filter("kind = 'b'").join(last, "passenger_id").filter("part < last")
+                   .withColumns({"kind": F.lit(BORDER), "part": F.col("part") + 1,
+                                 "split": F.lit(True)}).select(*_FOLD_COLUMNS))
+        digests = materialize(borders.groupBy(*key).agg(
+            F.count("*").alias("n"), F.bit_xor(F.xxhash64(*_FOLD_COLUMNS)).alias("digest")),
+            "range-borders")
+        changed = digests if seen is None else digests.join(seen, digests.columns, "left_anti")
+        if changed.isEmpty():
+            break
+        again = rows.unionByName(borders).join(changed.select(*key), key, "left_semi")
+        folded = materialize(folded.join(changed.select(*key), key, "left_anti")
+                             .unionByName(_fold(again, "ranges-again")), "passenger-ranges")
+        seen = digests
+    # The last version of a range ends where the next range with a version begins.
+    later = Window.partitionBy("passenger_id").orderBy(F.desc("part")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    following = (folded.filter("kind = 'v'").groupBy(*key).agg(F.min("t").alias("first"))
+                 .select(*key, F.min("first").over(later).alias("following")))
+    return (folded.join(following, key, "left")
+            .withColumn("next_t", F.coalesce("next_t", "following")).drop("following"))
+
+
+def merge_history(stored: DataFrame, obs: DataFrame, range_rows: int = RANGE_ROWS
+                  ) -> tuple[DataFrame, DataFrame]:
     """Fold observations into stored passenger history.
 
     Returns ``(dim_passenger, links)``: the whole new dimension (new versions keyed after the
@@ -190,17 +217,22 @@ def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFra
     touched = obs.select("passenger_id").distinct()
     known = stored.filter(F.col("passenger_key") != 0)
     affected = known.join(touched, "passenger_id", "left_semi")
-    fold_in = (affected.select(F.lit(0).alias("kind"), "passenger_id", F.lit("").alias("batch"),
-                               epoch_seconds("valid_from").alias("t"), *ATTRIBUTES)
-               .unionByName(obs.select(F.lit(1).alias("kind"), "passenger_id", "batch",
-                                       epoch_seconds("t").alias("t"), *ATTRIBUTES)))
+    no_batch = F.lit(None).cast("string").alias("batch")
+    rows = (affected.select(F.lit(STORED).alias("kind"), "passenger_id", no_batch,
+                            epoch_seconds("valid_from").alias("t"), *ATTRIBUTES)
+            .unionByName(obs.select(F.lit(OBSERVED).alias("kind"), "passenger_id", "batch",
+                                    epoch_seconds("t").alias("t"), *ATTRIBUTES))
+            .withColumns({"part": F.lit(0), "split": F.lit(False),
+                          "start": F.lit(0).cast("long")}))
     ship_package(obs.sparkSession)
-    parts = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (fold_in.select(*_FOLD_INPUT)
-              .repartition(parts, "passenger_id")
-              .sortWithinPartitions("passenger_id", "kind", "batch", "t")
-              .mapInPandas(fold_partition, FOLD_SCHEMA))
-    folded = materialize(folded, "passenger-fold")
+    rows = materialize(rows, "passenger-rows")
+    large = materialize(rows.groupBy("passenger_id").count().filter(F.col("count") > range_rows)
+                        .select("passenger_id"), "large-passengers")
+    if large.isEmpty():
+        folded = _fold(rows, "passenger-fold")
+    else:
+        folded = _fold(rows.join(large, "passenger_id", "left_anti"), "passenger-fold").unionByName(
+            _fold_ranges(rows.join(large, "passenger_id", "left_semi"), range_rows))
 
     versions = (folded.filter(F.col("kind") == "v").select(
         "passenger_id", F.col("batch").alias("_added_by"), F.col("t").alias("_from_s"),
@@ -223,7 +255,7 @@ def merge_history(stored: DataFrame, obs: DataFrame) -> tuple[DataFrame, DataFra
 
     links = (folded.filter(F.col("kind") == "l")
              .select("batch", "passenger_id", F.col("t").alias("t_s"),
-                     F.col("cover_t").alias("_from_s"))
+                     F.col("start").alias("_from_s"))
              .join(touched_versions.select("passenger_id", "_from_s", "passenger_key"),
                    ["passenger_id", "_from_s"], "left")
              .select("batch", "passenger_id", "t_s", "passenger_key"))
