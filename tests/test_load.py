@@ -1,15 +1,19 @@
 """Warehouse load scenarios on small hand-made batches (all rows are made up for the tests)."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidystar import jobs
 from tidystar.operators.validation import ValidationError, check_business_key, failed_load_report
+from tidystar.plans.flights import run_flight_etl
 from tidystar.plans.warehouse_load import load_batches
 from tidystar.schemas import TICKET_COLUMNS
-from tidystar.sources.warehouse_store import WarehouseStore
+from tidystar.session import materialize
+from tidystar.sources import warehouse_store
+from tidystar.sources.warehouse_store import VersionWriter, WarehouseStore
 
 LOAD_TIME = dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -36,7 +40,8 @@ def typed_batch(spark, rows):
     schema = ", ".join(f"{c} string" for c in TICKET_COLUMNS + ("extract_file",))
     df = spark.createDataFrame([tuple(r[c] for c in TICKET_COLUMNS + ("extract_file",))
                                 for r in rows], schema)
-    return clean_tickets(df.withColumn("extracted_at", F.lit(None).cast("timestamp_ntz")))
+    return materialize(clean_tickets(df.withColumn("extracted_at",
+                                                   F.lit(None).cast("timestamp_ntz"))), "batch")
 
 
 def counters(result):
@@ -151,3 +156,61 @@ def test_all_at_once_equals_one_by_one(spark, tmp_folder):
         .orderBy("valid_from").collect()
     # P1: age 29 arrives late (f3) before the 30/31 version at 2024-03-01; 32 from 2024-04-01.
     assert [(r.age, r.valid_from.month) for r in history] == [(29, 2), (31, 3), (32, 4)]
+
+
+def stored_rows(store):
+    """Every table as sorted rows, without the load time."""
+    return {t: sorted(map(repr, df.drop("loaded_at").collect())) for t, df in store.tables().items()}
+
+
+def test_stopped_run_resumes_at_the_first_file_not_committed(spark, tmp_folder, monkeypatch):
+    rows = [ticket("1", "f1"), ticket("2", "f2", passenger="P2"), ticket("1", "f2", age="31"),
+            ticket("3", "f3", age="131"), ticket("4", "f4", booking="2024-02-01 10:00:00"),
+            ticket("2", "f5", passenger="P2", status="RETRASADO")]
+    schema = ", ".join(f"{c} string" for c in TICKET_COLUMNS + ("extract_file",))
+    raw = spark.createDataFrame([tuple(r[c] for c in TICKET_COLUMNS + ("extract_file",))
+                                 for r in rows], schema).withColumn(
+        "extracted_at", F.lit(None).cast("timestamp_ntz"))
+
+    def counted(root):
+        return sorted(map(tuple, WarehouseStore(spark, root).counters().collect()))
+
+    whole, stopped = tmp_folder + "/whole", tmp_folder + "/stopped"
+    run_flight_etl(raw, whole, loaded_at=LOAD_TIME, files_per_commit=5)
+    assert counted(whole) == [("f1", 1, 1, 0, 1, True), ("f2", 2, 1, 1, 2, True),
+                              ("f3", 1, 0, 0, 0, False), ("f4", 1, 1, 0, 1, True),
+                              ("f5", 1, 0, 1, 1, True)]
+
+    # Stop while the facts of the second file are written, then before the third is committed.
+    for method in ("write_facts", "commit"):
+        real, calls = getattr(VersionWriter, method), []
+
+        def failing(self, given, real=real, calls=calls):
+            calls.append(given)
+            if len(calls) == 2:
+                raise InterruptedError
+            return real(self, given)
+
+        monkeypatch.setattr(VersionWriter, method, failing)
+        with pytest.raises(InterruptedError):
+            run_flight_etl(raw, stopped, loaded_at=LOAD_TIME)
+        monkeypatch.setattr(VersionWriter, method, real)
+    committed = len(counted(stopped))
+    assert 0 < committed < 5
+    run_flight_etl(raw, stopped, tmp_folder + "/export", LOAD_TIME)
+    exported = {name for name in os.listdir(tmp_folder + "/export") if "=" in name}
+    assert len(exported) == 5 - committed       # files committed before are not exported again
+    assert counted(stopped) == counted(whole)
+    assert stored_rows(WarehouseStore(spark, stopped)) == stored_rows(WarehouseStore(spark, whole))
+
+
+def test_loads_write_only_changed_facts(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(warehouse_store, "MAX_PARTS", 2)
+    store = WarehouseStore(spark, tmp_folder)
+    sizes = []
+    for n in range(4):
+        load_batches(store, typed_batch(spark, [ticket(str(n), f"f{n}"), ticket("0", f"f{n}")][:n + 1]),
+                     loaded_at=LOAD_TIME)
+        sizes.append([spark.read.parquet(f).count() for f in store.latest().tables["fact_ticket"]])
+        assert store.tables()["fact_ticket"].count() == n + 1
+    assert sizes == [[0, 1], [2], [2, 2], [4]]

@@ -45,6 +45,8 @@ from tidystar.sources.warehouse_store import WarehouseStore
 # Instant at which passenger attributes are reported by ``passenger_as_of``.
 AS_OF_INSTANT = dt.datetime(2023, 1, 1, 0, 0, 0)
 CLEAN_FILE_BATCH = "clean_ticket_export"
+# Years of extract files are waiting when a warehouse is first built.
+BACKLOG_FILES_PER_COMMIT = 1000
 
 _lock = threading.RLock()
 _built: dict[tuple, object] = {}
@@ -360,11 +362,9 @@ def restore_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flight_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily ticket job over every extract file: load counters per file."""
-    raw = raw_tickets(spark, source_dir)
-    result = run_flight_etl(raw, scratch_path(spark, "flight-etl-warehouse"),
-                            scratch_path(spark, "flight-etl-export"))
-    return result.counters.select("extract_file", "processed", "inserted", "updated",
-                                  "verified", "loaded")
+    return run_flight_etl(raw_tickets(spark, source_dir), scratch_path(spark, "flight-etl-warehouse"),
+                          scratch_path(spark, "flight-etl-export"),
+                          files_per_commit=BACKLOG_FILES_PER_COMMIT)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,7 +401,8 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _clean_file_first_version(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     store, _, _ = clean_file_warehouse(spark, source_dir)
-    return store.tables_at(0)
+    first = store.log().filter(F.size("batches") > 0).agg(F.min("version")).first()[0]
+    return store.tables_at(first or 0)
 
 
 def warehouse_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -471,7 +472,7 @@ def unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per committed warehouse version of the two-step load: when it was committed,
     how many extract files it applied and the first and last of them (from the commit log)."""
-    log = two_step_warehouse(spark, source_dir).log()
+    log = two_step_warehouse(spark, source_dir).log().filter(F.size("batches") > 0)
     return log.select(
         "version", "committed_at", F.size("batches").cast("bigint").alias("files"),
         F.array_min("batches").alias("first_file"), F.array_max("batches").alias("last_file"))

@@ -55,18 +55,6 @@ def seed_tables(spark: SparkSession) -> dict[str, DataFrame]:
             for t, schema in WAREHOUSE_SCHEMAS.items()}
 
 
-def ensure_unknown_members(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add the key-0 member to each dimension where it is absent; never change it."""
-    out = dict(tables)
-    for t, df in tables.items():
-        if t == "fact_ticket":
-            continue
-        key = WAREHOUSE_SCHEMAS[t].fieldNames()[0]
-        seed = df.sparkSession.createDataFrame(unknown_member_rows(t), WAREHOUSE_SCHEMAS[t])
-        out[t] = df.unionByName(seed.join(df.select(key), key, "left_anti"))
-    return out
-
-
 def date_rows(dates: DataFrame, column: str = "date") -> DataFrame:
     """Date dimension rows for a column of dates (Monday is ISO weekday 1)."""
     d = F.col(column)

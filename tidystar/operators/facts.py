@@ -1,8 +1,8 @@
 """Fact assembly and the record-id upsert.
 
 A ticket re-sent in several batches keeps one fact row: its values come from the last batch
-that carried it and its ``ticket_key`` from the first.  Facts absent from the loaded batches
-pass through untouched; nothing is deleted.  Dimension keys come from equi-joins on the
+that carried it and its ``ticket_key`` from the first.  Facts absent from the loaded batches are
+neither read whole nor written; nothing is deleted.  Dimension keys come from equi-joins on the
 canonical natural keys (small dimensions are broadcast by adaptive execution once their size
 is known); the passenger key comes from the point-in-time links of the history merge.
 """
@@ -71,7 +71,7 @@ def attach_keys(latest: DataFrame, dims: dict[str, DataFrame], links: DataFrame)
 
 def upsert_facts(stored: DataFrame, rows: DataFrame, dims: dict[str, DataFrame],
                  links: DataFrame, loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """New fact table after the batches in ``rows``, and the keyed batch rows themselves.
+    """The facts that the batches in ``rows`` add or replace, and the keyed batch rows themselves.
 
     Matched record ids keep their ``ticket_key``; new ones are keyed after the stored maximum
     in order of their first batch and record id.  Every inserted or updated row is stamped
@@ -95,6 +95,4 @@ def upsert_facts(stored: DataFrame, rows: DataFrame, dims: dict[str, DataFrame],
               else (stamp if c == "loaded_at" else F.lit(1).cast("smallint")).alias(c)
               for c in columns])
 
-    batch_facts = shape(old.unionByName(new.select(*old.columns)))
-    untouched = stored.join(keyed_rows.select("record_id"), "record_id", "left_anti")
-    return untouched.select(*columns).unionByName(batch_facts), keyed_rows
+    return shape(old.unionByName(new.select(*old.columns))), keyed_rows

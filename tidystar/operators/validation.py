@@ -125,16 +125,18 @@ def check_domains(rows: DataFrame, batch_col: str = "extract_file") -> DataFrame
 
 
 def failed_load_report(rows: DataFrame, batch_col: str = "extract_file") -> DataFrame:
-    """(extract_file, check_name, violations): every validation that rejects each batch."""
-    bk = (check_business_key(rows, batch_col).groupBy("extract_file")
-          .agg(F.sum("row_count").cast("bigint").alias("violations"))
-          .select("extract_file", F.lit("business_key").alias("check_name"), "violations"))
-    rules = check_rules(rows, batch_col).select(
-        "extract_file", F.concat(F.lit("rule:"), "rule").alias("check_name"), "violations")
-    domains = check_domains(rows, batch_col).select(
-        "extract_file", F.concat(F.lit("domain:"), "column_name").alias("check_name"),
-        "violations")
-    return bk.unionByName(rules).unionByName(domains)
+    """(extract_file, check_name, violations): every validation that rejects each batch.
+
+    Rows are read twice: once for the record ids, once for all rules and column domains.
+    """
+    ids = rows.groupBy(F.col(batch_col).alias("extract_file"), number_kind("record_id").alias("kind"),
+                       whole_text("record_id").alias("id")).agg(F.count("*").alias("n"))
+    keys = (ids.filter((F.col("kind") != "whole") | (F.col("n") > 1)).groupBy("extract_file")
+            .agg(F.sum("n").alias("violations"))
+            .select("extract_file", F.lit("business_key").alias("check_name"), "violations"))
+    breaks = {f"rule:{name}": broken for name, broken in rule_breaks(rows).items()}
+    breaks |= {f"domain:{name}": broken for name, broken in domain_breaks(rows).items()}
+    return keys.unionByName(_count_breaks(rows, breaks, batch_col, "check_name"))
 
 
 def failed_batches(rows: DataFrame, batch_col: str = "extract_file") -> DataFrame:

@@ -32,10 +32,12 @@ def run_ticket_cleaning(raw: DataFrame, report_folder: str | None = None) -> Dat
 
 def export_cleaned_files(cleaned: DataFrame, folder: str, batch_col: str = "extract_file"
                          ) -> None:
-    """Write each batch's cleaned rows as its own CSV folder (one distributed write)."""
+    """Write each batch's cleaned rows as its own CSV folder (one distributed write).
+
+    Folders of other batches stay.
+    """
     (cleaned.repartition(batch_col).write.mode("overwrite")
-     .partitionBy(batch_col)
-     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy(batch_col).option("partitionOverwriteMode", "dynamic")
      .options(header="true", encoding="UTF-8", quote='"', escape='"',
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
               timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
@@ -43,18 +45,28 @@ def export_cleaned_files(cleaned: DataFrame, folder: str, batch_col: str = "extr
 
 
 def run_flight_etl(raw: DataFrame, warehouse_root: str, export_folder: str | None = None,
-                   loaded_at: dt.datetime | None = None) -> LoadResult:
+                   loaded_at: dt.datetime | None = None, files_per_commit: int = 1) -> DataFrame:
     """Clean ``raw`` ticket rows (tokens already nulled), export them per extract file, and
     load every extract file in ascending order into the warehouse at ``warehouse_root``.
 
-    Files already committed by an earlier run are skipped, so a stopped run resumes where it
-    stopped.  A file failing validation changes nothing and is reported with loaded = false.
+    A daily run finds one new file and commits it.  A backlog may be committed several files at a
+    time, with the same result: every file passes or fails on its own.  Files that an earlier run
+    reported are neither cleaned, exported nor loaded again, so a stopped run resumes at the first
+    file not committed.  Returns the counters of all files that the warehouse has seen.
     """
-    cleaned = run_ticket_cleaning(raw)
-    if export_folder:
-        export_cleaned_files(cleaned, export_folder)
     store = WarehouseStore(raw.sparkSession, warehouse_root)
-    return load_batches(store, cleaned, "extract_file", loaded_at)
+    waiting = (raw.select("extract_file").distinct()
+               .join(store.counters(), "extract_file", "left_anti"))
+    files = sorted(row[0] for row in waiting.collect())
+    for first in range(0, len(files), files_per_commit):
+        group = files[first:first + files_per_commit]
+        rows = raw.filter(F.col("extract_file").between(group[0], group[-1]))
+        cleaned = run_ticket_cleaning(
+            rows.join(store.counters().select("extract_file"), "extract_file", "left_anti"))
+        if export_folder:
+            export_cleaned_files(cleaned, export_folder)
+        load_batches(store, cleaned, "extract_file", loaded_at)
+    return store.counters()
 
 
 def run_clean_file_load(exported: DataFrame, warehouse_root: str, batch_name: str,

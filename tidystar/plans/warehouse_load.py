@@ -64,8 +64,8 @@ def apply_batches(state: dict[str, DataFrame], rows: DataFrame, writer: VersionW
         new[table] = writer.write(table, load_insert_only(state[table], rows, table))
     passengers, links = merge_history(state["dim_passenger"], observations(rows))
     new["dim_passenger"] = writer.write("dim_passenger", passengers)
-    fact, keyed = upsert_facts(state["fact_ticket"], rows, new, links, loaded_at)
-    new["fact_ticket"] = writer.write("fact_ticket", fact)
+    changed, keyed = upsert_facts(state["fact_ticket"], rows, new, links, loaded_at)
+    new["fact_ticket"] = writer.write_facts(changed)
     return new, keyed
 
 
@@ -89,35 +89,38 @@ def reconcile(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame
 
 def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "extract_file",
                  loaded_at: dt.datetime | None = None, rerun: bool = False) -> LoadResult:
-    """Validate and load every batch of ``cleaned`` not yet committed, as one new version.
+    """Validate and load every batch of ``cleaned`` not yet reported, as one new version.
 
     ``cleaned`` holds typed ticket rows (timestamps and numbers parsed) with a batch column.
-    Batches failing a check are reported and left out; if nothing passes, no version is
-    written.  Counters are reconciled (verified must equal processed) before the commit.
+    Batches failing a check are reported and left out; they are not tried again either.  Counters
+    are reconciled (verified must equal processed) before the commit and become visible with it.
     With ``rerun`` the batches are applied again even if a version already committed them.
     """
     require_columns(cleaned)
     loaded_at = loaded_at or utc_now()
     pending = cleaned if rerun else cleaned.join(
-        store.committed_batches().withColumnRenamed("batch", batch_col), batch_col, "left_anti")
+        store.counters().select(F.col("extract_file").alias(batch_col)), batch_col, "left_anti")
     failures = materialize(failed_load_report(pending, batch_col), "load-failures")
     failed = failures.select(F.col("extract_file").alias(batch_col)).distinct()
     passing = pending.join(failed, batch_col, "left_anti")
     rows = prepare_load_rows(passing, batch_col)
     batches = sorted(r[0] for r in passing.select(batch_col).distinct().collect())
-
-    processed_all = (pending.groupBy(F.col(batch_col).alias("extract_file"))
-                     .agg(F.count("*").cast("bigint").alias("processed")))
+    rejected = (pending.join(failed, batch_col, "left_semi")
+                .groupBy(F.col(batch_col).alias("extract_file"))
+                .agg(F.count("*").cast("bigint").alias("processed"))
+                .select("extract_file", "processed", *[F.lit(0).cast("bigint").alias(c)
+                                                       for c in COUNTER_COLUMNS[1:]],
+                        F.lit(False).alias("loaded")))
+    store.init()
+    writer = store.begin()
     if not batches:
-        store.init()
-        counters = processed_all.select(
-            "extract_file", "processed", *[F.lit(0).cast("bigint").alias(c)
-                                           for c in COUNTER_COLUMNS[1:]],
-            F.lit(False).alias("loaded"))
-        return LoadResult(counters, failures, None)
+        counters = materialize(rejected, "load-counters")
+        if counters.isEmpty():
+            return LoadResult(counters, failures, None)
+        writer.write_counters(counters)
+        return LoadResult(counters, failures, writer.commit([]))
 
     state = store.tables()
-    writer = store.begin()
     new, _ = apply_batches(state, rows, writer, loaded_at)
     counts = materialize(reconcile(rows, state["fact_ticket"], new["fact_ticket"]),
                          "load-counters")
@@ -127,11 +130,7 @@ def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "ex
     unresolved = new["fact_ticket"].filter(F.col("passenger_key").isNull()).limit(1).count()
     if unresolved:
         raise ValidationError("a ticket's passenger has no version covering its effective time")
-    version = writer.commit(batches)
-
-    loaded = counts.withColumn("loaded", F.lit(True))
-    rejected = (processed_all.join(counts.select("extract_file"), "extract_file", "left_anti")
-                .select("extract_file", "processed",
-                        *[F.lit(0).cast("bigint").alias(c) for c in COUNTER_COLUMNS[1:]],
-                        F.lit(False).alias("loaded")))
-    return LoadResult(loaded.unionByName(rejected), failures, version)
+    counters = materialize(counts.withColumn("loaded", F.lit(True)).unionByName(rejected),
+                           "load-counters")
+    writer.write_counters(counters)
+    return LoadResult(counters, failures, writer.commit(batches))
