@@ -28,9 +28,12 @@ from tidystar.operators.cleaning import (
 from tidystar.operators.conform import (
     conform_measures as conform_rows, prepare_load_rows, restore_types as restore_rows,
 )
+from tidystar.operators.facts import fact_changes
 from tidystar.operators.scd2 import observations
+from tidystar.operators.spending import spend_report
 from tidystar.plans.customers import run_customer_cleaning
 from tidystar.plans.flights import run_clean_file_load, run_flight_etl, run_ticket_cleaning
+from tidystar.plans import warehouse_load
 from tidystar.plans.warehouse_load import load_batches
 from tidystar.schemas import (
     CUSTOMER_COLUMNS, RESTORED_NUMERIC_COLUMNS, TICKET_COLUMNS, TIMESTAMP_COLUMNS,
@@ -588,6 +591,31 @@ def upsert_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.select("record_id", "ticket_key").join(loads, "record_id", "left")
 
 
+def fact_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New tickets and re-sent tickets with other values, per extract file that brought them."""
+    return fact_changes(loaded_rows(spark, source_dir))
+
+
+def relink_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts moved to the passenger version valid at their effective time.
+
+    The repair is made on a copy of the shared warehouse.
+    """
+    store = ticket_warehouse(spark, source_dir).fork(scratch_path(spark, "relinked-warehouse"))
+    return warehouse_load.relink_passengers(store)
+
+
+def flight_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per flight occurrence, stored beside the warehouse tables."""
+    store = ticket_warehouse(spark, source_dir)
+    return store.save_beside("flight_mart", analytics.flight_mart(store.tables()))
+
+
+def customer_spend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spending of the cleaned customers by city and category, with subtotals and a total."""
+    return spend_report(clean_customer_rows(raw_customers(spark, source_dir)))
+
+
 def _analytic(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(warehouse_tables(spark, source_dir))
@@ -607,6 +635,7 @@ sales_summary = _analytic(analytics.sales_summary)
 total_tickets = _analytic(analytics.total_tickets)
 measures_by_role = _analytic(analytics.measures_by_role)
 route_measures = _analytic(analytics.route_measures)
+booking_curve = _analytic(analytics.booking_curve)
 monthly_airline_measures = _analytic(analytics.monthly_airline_measures)
 approx_total_flights = _analytic(analytics.approx_total_flights)
 approx_flights_by_airline = _analytic(analytics.approx_flights_by_airline)

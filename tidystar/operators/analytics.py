@@ -278,3 +278,57 @@ def fact_with_natural_keys(t: Tables) -> DataFrame:
             .join(t["dim_sale"], "sale_key", "left")
             .join(t["dim_passenger"].select("passenger_key", "passenger_id"), "passenger_key",
                   "left"))
+
+
+def flight_mart(t: Tables) -> DataFrame:
+    """One row per flight occurrence: route, tickets, cancellation, delay and sales.
+
+    An airport is the one that most tickets of the flight carry, a known one before ``UNKNOWN``
+    and the lesser code if two are equally frequent.  Tickets are counted per flight and airport
+    first, so a flight with very many tickets does not end up in one task.
+    """
+    tickets = fact_with_natural_keys(t)
+    airports = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("airport"))
+                         for role in ("origin_airport", "destination_airport")])
+    per_airport = tickets.select("*", F.inline(airports)).groupBy(
+        "occurrence_id", "role", "airport").agg(
+        F.sum("ticket_count").alias("n"), F.min("airline_code").alias("airline_code"),
+        F.min("flight_number").alias("flight_number"), F.min("departure_ts").alias("departure_ts"),
+        F.coalesce(F.bool_or(F.col("status").isin(*CANCELLED_LABELS)), F.lit(False))
+        .alias("cancelled"), F.max("delay_min").alias("delay"), F.sum("price_usd").alias("sales"))
+    origin = F.col("role") == "origin_airport"
+    rank = F.struct(F.col("airport") == UNKNOWN, -F.col("n"), F.col("airport"))
+    return per_airport.groupBy("occurrence_id").agg(
+        F.min("airline_code").alias("airline_code"), F.min("flight_number").alias("flight_number"),
+        F.min("departure_ts").alias("departure_ts"),
+        F.min_by(F.when(origin, F.col("airport")), F.when(origin, rank)).alias("origin_airport"),
+        F.min_by(F.when(~origin, F.col("airport")), F.when(~origin, rank))
+        .alias("destination_airport"),
+        F.sum(F.when(origin, F.col("n"))).cast("bigint").alias("tickets"),
+        F.bool_or("cancelled").alias("cancelled"),
+        F.coalesce(F.max("delay") > 0, F.lit(False)).alias("delayed"),
+        F.max("delay").cast("smallint").alias("max_delay_min"),
+        F.sum(F.when(origin, F.col("sales"))).cast("decimal(22,2)").alias("sales_usd"))
+
+
+def booking_curve(t: Tables) -> DataFrame:
+    """Tickets and sales per airline and number of days between booking and departure.
+
+    ``tickets_to_date`` counts what was booked that early or earlier.  Facts without one of the
+    dates, or booked after departure, are left out.
+    """
+    def dates(role: str) -> DataFrame:
+        return (t["dim_date"].filter("date is not null")
+                .select(F.col("date_key").alias(f"{role}_date_key"), F.col("date").alias(role)))
+
+    days = F.date_diff("departure", "booking")
+    counted = (t["fact_ticket"].join(t["dim_airline"], "airline_key")
+               .join(dates("booking"), "booking_date_key")
+               .join(dates("departure"), "departure_date_key").filter(days >= 0)
+               .groupBy("airline_code", days.alias("days_before"))
+               .agg(F.sum("ticket_count").cast("bigint").alias("tickets"),
+                    F.sum("price_usd").cast("decimal(22,2)").alias("sales_usd")))
+    airline = Window.partitionBy("airline_code")       # at most one row a day
+    return counted.withColumn(
+        "tickets_to_date", F.sum("tickets").over(airline.orderBy(F.desc("days_before")))).withColumn(
+        "share_to_date", F.col("tickets_to_date") / F.sum("tickets").over(airline))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidystar.functions.keys import epoch_seconds, ts_literal
+from tidystar.functions.keys import effective_time, epoch_seconds, ts_literal
 from tidystar.operators.surrogate import max_key, number_rows
 from tidystar.schemas import FACT_TICKET, UNKNOWN
 from tidystar.session import materialize
@@ -96,3 +96,68 @@ def upsert_facts(stored: DataFrame, rows: DataFrame, dims: dict[str, DataFrame],
               for c in columns])
 
     return shape(old.unionByName(new.select(*old.columns))), keyed_rows
+
+
+def outdated_links(facts: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Facts whose passenger version is not the one valid at their effective time.
+
+    Returns the facts with ``new_key``, ``passenger_id``, ``effective_time``, ``old_valid_from``
+    and ``new_valid_from``.  Facts and versions are merged by time within a passenger and day;
+    days that begin without a version take the last one before them.  So a passenger with very
+    many tickets is spread over many tasks.
+    """
+    versions = passengers.filter("passenger_key <> 0").select(
+        "passenger_id", F.col("valid_from").alias("at"),
+        F.struct(F.col("valid_from").alias("start"), F.col("passenger_key").alias("key"))
+        .alias("version"))
+    known = versions.select("passenger_id", F.col("version.key").alias("passenger_key"),
+                            F.col("at").alias("old_valid_from"))
+    tickets = (facts.select("record_id", "passenger_key",
+                            effective_time("booking_ts", "departure_ts").alias("at"))
+               .join(known, "passenger_key"))
+    rows = (tickets.unionByName(versions, allowMissingColumns=True)
+            .withColumn("day", F.col("at").cast("date")))
+    # A version comes before a ticket of the same time.
+    in_order = Window.partitionBy("passenger_id", "day").orderBy("at", F.col("record_id").isNotNull())
+    merged = rows.withColumn("found", F.last("version", ignorenulls=True).over(in_order))
+    days = rows.groupBy("passenger_id", "day").agg(F.max("version").alias("last"))
+    earlier = Window.partitionBy("passenger_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    borders = days.select("passenger_id", "day",
+                          F.last("last", ignorenulls=True).over(earlier).alias("border"))
+    linked = (merged.filter("record_id is not null").join(borders, ["passenger_id", "day"])
+              .withColumn("found", F.coalesce("found", "border"))
+              .filter(F.col("found.start") != F.col("old_valid_from"))
+              .select("record_id", "passenger_id", F.col("at").alias("effective_time"),
+                      "old_valid_from", F.col("found.start").alias("new_valid_from"),
+                      F.col("found.key").alias("new_key")))
+    return facts.join(linked, "record_id")
+
+
+#: The columns of a fact with its natural keys, as reports and change feeds show it.
+FACT_VALUES = (
+    "occurrence_id", "airline_code", "flight_number", "aircraft_type", "origin_airport",
+    "destination_airport", "status", "sales_channel", "payment_method", "currency", "cabin_class",
+    "passenger_id", "departure_ts", "arrival_ts", "booking_ts", "seat", "duration_min", "delay_min",
+    "price", "price_usd", "bags_total", "bags_checked", "ticket_count")
+
+
+def fact_changes(rows: DataFrame) -> DataFrame:
+    """What each batch of load-ready ``rows`` changed in the fact table.
+
+    One row per batch and record id that was new ('insert') or whose values differ from those
+    loaded before it ('update'), with the names of the columns that differ and the new values.
+    """
+    values = rows.withColumn("ticket_count", F.lit(1).cast("smallint")).select(
+        "batch", "record_id", *FACT_VALUES)
+    loads = Window.partitionBy("record_id").orderBy("batch")
+    before = values.withColumn("old", F.lag(F.struct(*FACT_VALUES)).over(loads))
+    differing = F.filter(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in sorted(FACT_VALUES)]),
+        lambda name: name.isNotNull())
+    return (before.withColumn("differing", differing)
+            .filter("old is null or size(differing) > 0")
+            .select(F.col("batch").alias("extract_file"), "record_id",
+                    F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+                    F.when(F.col("old").isNotNull(), F.concat_ws(",", "differing"))
+                    .alias("changed_columns"), *FACT_VALUES))

@@ -26,12 +26,13 @@ from tidystar.operators.conform import prepare_load_rows
 from tidystar.operators.dimensions import (
     INSERT_ONLY, load_dim_airline, load_dim_date, load_insert_only,
 )
-from tidystar.operators.facts import upsert_facts
+from tidystar.operators.facts import outdated_links, upsert_facts
 from tidystar.operators.scd2 import merge_history, observations
 from tidystar.operators.validation import (
     ValidationError, failed_load_report, require_columns,
 )
 from tidystar.session import materialize
+from tidystar.schemas import FACT_TICKET
 from tidystar.sources.warehouse_store import VersionWriter, WarehouseStore
 
 COUNTER_COLUMNS = ("processed", "inserted", "updated", "verified")
@@ -134,3 +135,20 @@ def load_batches(store: WarehouseStore, cleaned: DataFrame, batch_col: str = "ex
                            "load-counters")
     writer.write_counters(counters)
     return LoadResult(counters, failures, writer.commit(batches))
+
+
+def relink_passengers(store: WarehouseStore) -> DataFrame:
+    """Point facts to the passenger version valid at their effective time; return the changes.
+
+    A late observation may have split a version after a fact was linked to it.  Only facts with
+    a new version are written.
+    """
+    tables = store.tables()
+    links = materialize(outdated_links(tables["fact_ticket"], tables["dim_passenger"]), "new-links")
+    if not links.isEmpty():
+        writer = store.begin()
+        writer.write_facts(links.withColumn("passenger_key", F.col("new_key"))
+                           .select(*FACT_TICKET.fieldNames()))
+        writer.commit([])
+    return links.select("record_id", "passenger_id", "effective_time", "old_valid_from",
+                        "new_valid_from")

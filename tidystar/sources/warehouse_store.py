@@ -112,6 +112,24 @@ class WarehouseStore:
                 writer.write(name, df)
             writer.commit([])
 
+    def fork(self, root: str) -> WarehouseStore:
+        """A store at ``root`` that starts from the latest version of this one.
+
+        It reads this store's folders and writes only its own.
+        """
+        copy = WarehouseStore(self.spark, root)
+        writer = VersionWriter(copy, None)
+        latest = self.latest()
+        writer.folders = dict(latest.tables)
+        writer.commit(latest.batches)
+        return copy
+
+    def save_beside(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a derived table next to the warehouse tables and return it read back."""
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def begin(self) -> VersionWriter:
         return VersionWriter(self, self.latest())
 
