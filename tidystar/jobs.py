@@ -33,7 +33,7 @@ from tidystar.operators.scd2 import observations
 from tidystar.operators.spending import spend_report
 from tidystar.plans.customers import run_customer_cleaning
 from tidystar.plans.flights import run_clean_file_load, run_flight_etl, run_ticket_cleaning
-from tidystar.plans import warehouse_load
+from tidystar.plans import csv_landing, recovery, warehouse_load
 from tidystar.plans.warehouse_load import load_batches
 from tidystar.schemas import (
     CUSTOMER_COLUMNS, RESTORED_NUMERIC_COLUMNS, TICKET_COLUMNS, TIMESTAMP_COLUMNS,
@@ -49,7 +49,7 @@ from tidystar.sources.warehouse_store import WarehouseStore
 AS_OF_INSTANT = dt.datetime(2023, 1, 1, 0, 0, 0)
 CLEAN_FILE_BATCH = "clean_ticket_export"
 # Years of extract files are waiting when a warehouse is first built.
-BACKLOG_FILES_PER_COMMIT = 1000
+BACKLOG_FILES_PER_COMMIT = 2000
 
 _lock = threading.RLock()
 _built: dict[tuple, object] = {}
@@ -605,6 +605,23 @@ def relink_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_load.relink_passengers(store)
 
 
+def load_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every landed CSV file: its status and load counters."""
+    _prepare(spark)
+    return csv_landing.load_csv_texts(
+        read_table(spark, source_dir, "ticket_csv_files"), scratch_path(spark, "csv-warehouse"),
+        scratch_path(spark, "csv-export"), files_per_commit=BACKLOG_FILES_PER_COMMIT)
+
+
+def recover_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the rows of each rejected extract file went when it was recovered.
+
+    The recovery is made on a copy of the shared warehouse.
+    """
+    store = ticket_warehouse(spark, source_dir).fork(scratch_path(spark, "recovered-warehouse"))
+    return recovery.recover_rejected_files(store, cleaned_tickets(spark, source_dir))
+
+
 def flight_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per flight occurrence, stored beside the warehouse tables."""
     store = ticket_warehouse(spark, source_dir)

@@ -93,12 +93,10 @@ class WarehouseStore:
 
     def counters(self) -> DataFrame:
         """The load counters of every batch, as of the commit that reported it first."""
-        folders = [(r.version, f"{r.folder}/load_counters") for r in
-                   self.log().orderBy("version").collect()
-                   if r.tables.get("load_counters")]
+        folders = [f for r in self.log().collect() for f in r.tables.get("load_counters", [])]
         if not folders:
             return self.spark.createDataFrame([], COUNTER_SCHEMA)
-        rows = (self.spark.read.schema(COUNTER_SCHEMA).parquet(*[f for _, f in folders])
+        rows = (self.spark.read.schema(COUNTER_SCHEMA).parquet(*folders)
                 .withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -3)))
         first = F.min_by(F.struct("processed", "inserted", "updated", "verified", "loaded"), "folder")
         return rows.groupBy("extract_file").agg(first.alias("c")).select("extract_file", "c.*")
@@ -120,7 +118,8 @@ class WarehouseStore:
         copy = WarehouseStore(self.spark, root)
         writer = VersionWriter(copy, None)
         latest = self.latest()
-        writer.folders = dict(latest.tables)
+        writer.folders = latest.tables | {"load_counters": [
+            f for row in self.log().collect() for f in row.tables.get("load_counters", [])]}
         writer.commit(latest.batches)
         return copy
 
