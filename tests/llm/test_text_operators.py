@@ -66,6 +66,8 @@ def test_bpe_round_trip(docs):
     got = bpe.decode(bpe.encode(docs, ranks_file()), ranks_file()).collect()
     assert len(got) == docs.count()
     assert all(r.decoded == (r.text or "") for r in got)
+    at_once = bpe.round_trip(docs, ranks_file()).collect()
+    assert sorted(map(tuple, at_once), key=repr) == sorted(map(tuple, got), key=repr)
 
 
 def test_token_file_gives_any_token(tmp_path):
@@ -172,7 +174,7 @@ def test_line_measures(spark):
 
 
 @pytest.mark.parametrize("length", [20, 3000])
-def test_code_lengths_use_the_longest_known_context(length):
+def test_code_lengths_use_the_longest_known_context(spark, length):
     draw = random.Random(length)
     known = "".join(draw.choices("abcdefgh", [400, 200, 90, 40, 9, 4, 2, 1], k=length)).encode()
     follow = {}
@@ -189,15 +191,20 @@ def test_code_lengths_use_the_longest_known_context(length):
         if symbol in seen:
             return -np.log2(seen.count(symbol) / total)
         return -np.log2(len(set(seen)) / total) + (cost(context[1:], symbol) if context else 8)
-    grams, counts = np.unique(language._grams(np.frombuffer(known, np.uint8), np.array([0, length])),
-                              return_counts=True)
-    trees = language.ContextTrees(["x"], grams.astype(np.int64), counts[:, None].astype(float))
+    trees = language.train(spark.createDataFrame([(known.decode(), "x")], "text string, lang string"))
     text = "".join(draw.choice("abcdefghz") for _ in range(300)).encode()
     want = sum(cost((b"   " + text)[i:i + 3], x) for i, x in enumerate(text))
     got = trees.code_lengths(np.frombuffer(text, np.uint8), np.array([0, 300]))
     assert got[0, 0] == pytest.approx(want, rel=1e-5)
 
 
+def test_language_with_one_short_text_is_learned(spark):
+    known = [("qxz jkv", "aa")] + [("the and with", "en")] * 50
+    trees = language.train(spark.createDataFrame(known, "text string, lang string"))
+    new = spark.createDataFrame([("zxq vkj",), ("and the",)], "text string")
+    assert [r.lang_pred for r in language.identify(new, trees).collect()] == ["aa", "en"]
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(9)
     make = lambda words: " ".join(draw.choice(words) for _ in range(30))

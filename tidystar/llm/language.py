@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tidystar.llm.text_arrays import text_slices
 from tidystar.llm.workers import prepare_workers
+from tidystar.session import materialize
 
 ORDER = 3
 #: A context belongs to a tree when it was seen this often; rarer ones use a shorter context.
@@ -87,10 +88,12 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 class ContextTrees:
     """Code lengths in bits of every byte after every known context, for each language."""
 
-    def __init__(self, languages: list[str], grams: np.ndarray, counts: np.ndarray):
-        """``counts`` has a row per 4-byte run in ``grams`` and a column per language."""
+    def __init__(self, languages: list[str], orders: np.ndarray, grams: np.ndarray,
+                 counts: np.ndarray):
+        """``counts`` has a column per language and a row per run of bytes: a context of the
+        length in ``orders`` and the byte after it, as one number in ``grams``."""
         self.languages = languages
-        alphabet, symbols = np.unique(grams & 255, return_inverse=True)
+        alphabet = np.unique(grams & 255)
         self._symbol = np.full(256, len(alphabet), np.int64)  # the last one: never seen
         self._symbol[alphabet] = np.arange(len(alphabet))
         width, n = len(alphabet) + 1, len(languages)
@@ -98,22 +101,18 @@ class ContextTrees:
         keys = np.zeros(1, np.int64)
         levels = []
         for order in range(ORDER + 1):
-            contexts = (grams >> 8) & ((1 << 8 * order) - 1)
-            known, which = np.unique(contexts, return_inverse=True)
-            seen = np.bincount(which, counts.sum(axis=1))
-            wanted = seen >= MIN_CONTEXT if order else np.ones(len(known), bool)
-            place = np.cumsum(wanted) - 1
-            inside = wanted[which]
-            table = np.zeros((int(wanted.sum()), width, n), np.float32)
-            np.add.at(table, (place[which[inside]], symbols[inside]), counts[inside])
-            shorter = bits[np.searchsorted(keys, known[wanted] & ((1 << 8 * max(order - 1, 0)) - 1))]
+            rows = np.flatnonzero(orders == order)
+            known, which = np.unique(grams[rows] >> 8, return_inverse=True)
+            table = np.zeros((len(known), width, n), np.float32)
+            table[which, self._symbol[grams[rows] & 255]] = counts[rows]
+            shorter = bits[np.searchsorted(keys, known & ((1 << 8 * max(order - 1, 0)) - 1))]
             total = table.sum(axis=1, keepdims=True)
             distinct = (table > 0).sum(axis=1, keepdims=True)
             with np.errstate(divide="ignore", invalid="ignore"):
                 own = -np.log2(table / (total + distinct))
                 escape = np.where(total > 0, -np.log2(distinct / (total + distinct)), 0)
             bits = np.where(table > 0, own, escape + shorter).astype(np.float32)
-            keys = np.append(known[wanted], _NO_CONTEXT)
+            keys = np.append(known, _NO_CONTEXT)
             levels.append((keys, bits))
         self._keys = keys
         self._rows = np.concatenate([bits for _, bits in reversed(levels)])
@@ -141,20 +140,30 @@ class ContextTrees:
         return result
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> ContextTrees:
+def train(docs: DataFrame, text: str = "text", lang: str = "lang",
+          min_context: int = MIN_CONTEXT) -> ContextTrees:
     """Context trees from all documents with a language.
 
-    Only runs seen twice or more reach the driver; their number is bounded by the byte
-    patterns of the languages, not by the corpus.
+    Runs of every length are counted in Spark, and only contexts seen ``min_context`` times reach
+    the driver; rarer ones use the next shorter context.  The empty context is always kept, so a
+    language with a single short text is learned too.
     """
-    grams = count_grams(docs, text, lang).filter("n > 1").groupBy("gram").agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).toPandas()
-    languages = sorted({x for row in grams["n"] for x in row})
+    runs = F.array(*[F.struct(F.lit(order).alias("order"),
+                              F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("run"))
+                     for order in range(ORDER + 1)])
+    counted = materialize(count_grams(docs, text, lang).select("lang", "n", F.inline(runs))
+                          .groupBy("order", "run", "lang").agg(F.sum("n").alias("n")), "byte-runs")
+    context = F.shiftright("run", 8).alias("context")
+    kept = (counted.groupBy("order", context).agg(F.sum("n").alias("seen"))
+            .filter((F.col("seen") >= min_context) | (F.col("order") == 0)).drop("seen"))
+    rows = (counted.withColumn("context", context).join(kept, ["order", "context"])
+            .groupBy("order", "run")
+            .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).toPandas())
+    languages = sorted({x for row in rows["n"] for x in row})
     if not languages:
-        return ContextTrees([UNKNOWN], np.array([_PAD]), np.ones((1, 1)))
-    grams = grams.sort_values("gram")
-    counts = np.array([[row.get(x, 0) for x in languages] for row in grams["n"]], float)
-    return ContextTrees(languages, grams["gram"].to_numpy(), counts)
+        return ContextTrees([UNKNOWN], np.zeros(1, int), np.array([_PAD]), np.ones((1, 1)))
+    counts = np.array([[row.get(x, 0) for x in languages] for row in rows["n"]], float)
+    return ContextTrees(languages, rows["order"].to_numpy(), rows["run"].to_numpy(), counts)
 
 
 def identify(docs: DataFrame, trees: ContextTrees, text: str = "text",

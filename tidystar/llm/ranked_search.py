@@ -156,11 +156,12 @@ def rank_documents(docs: DataFrame, items: DataFrame, size: int = 20,
 
     ``docs`` has ``doc_id`` (an integer) and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are ignored.  Null texts hold no words.  Documents with equal scores are ranked
-    by ``doc_id``.  A document row that repeats an id is ranked like any other.  Item rows that
+    by ``doc_id``; rows without one cannot be named and are left out.  A document row that repeats an id is ranked like any other.  Item rows that
     repeat each other count once; two texts under one ``item_id`` are ranked separately.  Items
     without a word that some document holds return no row.
     """
     prepare_workers(docs.sparkSession)
+    docs = docs.filter("doc_id is not null")
     numbered = materialize(number_rows(
         items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct(),
         ["item_id", "text"], "item", -1), "search-items")
