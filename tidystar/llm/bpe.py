@@ -24,7 +24,7 @@ from tidystar.llm.pieces import PieceEncoder, id_lists
 from tidystar.llm.workers import prepare_workers
 
 #: Determinised states kept per worker; reaching it empties the table, results stay the same.
-STATE_LIMIT = 200_000
+STATE_LIMIT = 100_000
 _ROOT = 0
 
 
@@ -195,17 +195,31 @@ def _decoder(payload: bytes) -> StreamingDecoder:
     return _decoders[key]
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, make) -> DataFrame:
-    """``df`` with one more column computed from each Arrow batch by ``make(batch)``."""
-    df = df.drop(name)
-    schema = T.StructType([*df.schema.fields, T.StructField(name, kind)])
+def _ids(batch: pa.RecordBatch, text: str, payload: bytes) -> pa.Array:
+    return id_lists(list(_encoder(payload).encode(batch.column(text))))
+
+
+def _texts(ids: pa.Array, payload: bytes) -> pa.Array:
+    decoder = _decoder(payload)
+    values, borders = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    return pa.array([decoder.feed(values[a:b].tolist()) + decoder.finish()
+                     for a, b in zip(borders, borders[1:])], pa.string())
+
+
+def _with_columns(df: DataFrame, rank_file: str, columns: dict[str, T.DataType], make) -> DataFrame:
+    """``df`` with more columns, computed from each Arrow batch by ``make(batch, rank file)``."""
+    prepare_workers(df.sparkSession)
+    with open(rank_file, "rb") as file:
+        ranks = df.sparkSession.sparkContext.broadcast(file.read())
+    df = df.drop(*columns)
+    schema = T.StructType([*df.schema.fields, *[T.StructField(*item) for item in columns.items()]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([*part.columns, make(part)],
-                                                 [*part.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*part.columns, *make(part, ranks.value)],
+                                                 schema.names)
     return df.mapInArrow(run, schema)
 
 
@@ -215,39 +229,34 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text",
 
     Null and empty texts have no ids.  The vocabulary (a fixed file) is broadcast.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    with open(rank_file, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
-
-    def make(batch: pa.RecordBatch) -> pa.Array:
-        return id_lists(list(_encoder(ranks.value).encode(batch.column(text))))
-    return _with_column(docs, output, T.ArrayType(T.IntegerType()), make)
+    return _with_columns(docs, rank_file, {output: T.ArrayType(T.IntegerType())},
+                         lambda batch, payload: [_ids(batch, text, payload)])
 
 
 def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids",
            output: str = "decoded") -> DataFrame:
     """``docs`` with the text that each id list stands for; a null list gives empty text."""
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    with open(rank_file, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    return _with_columns(docs, rank_file, {output: T.StringType()},
+                         lambda batch, payload: [_texts(batch.column(ids), payload)])
+
 
-    def make(batch: pa.RecordBatch) -> pa.Array:
-        decoder = _decoder(ranks.value)
-        column = batch.column(ids)
-        values = column.values.to_numpy(zero_copy_only=False)
-        borders = column.offsets.to_numpy()
-        return pa.array([decoder.feed(values[a:b].tolist()) + decoder.finish()
-                         for a, b in zip(borders, borders[1:])], pa.string())
-    return _with_column(docs, output, T.StringType(), make)
+def round_trip(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids",
+               output: str = "decoded") -> DataFrame:
+    """``docs`` with the token ids of each text and the text they stand for.
+
+    The same as ``decode(encode(docs))`` in one Python worker a task instead of two.
+    """
+    def make(batch: pa.RecordBatch, payload: bytes) -> list[pa.Array]:
+        encoded = _ids(batch, text, payload)
+        return [encoded, _texts(encoded, payload)]
+    return _with_columns(docs, rank_file,
+                         {ids: T.ArrayType(T.IntegerType()), output: T.StringType()}, make)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count and SHA-256 of the decimal ids and of the decoded bytes."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tokens = encode(rows, rank_file).drop("text")
-    return decode(tokens, rank_file).select(
+    return round_trip(rows, rank_file).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)

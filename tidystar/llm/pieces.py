@@ -17,7 +17,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 2 << 20
 #: Memoised strings per worker and generation; forgetting one changes no result.
-MEMO_SIZE = 250_000
+MEMO_SIZE = 150_000
 _split = regex.compile(SPLIT_PATTERN)
 _SPACE = 32
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
