@@ -23,9 +23,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in a language learned from the labelled ones; ``lang`` is filled if null.
 
-    Texts without a letter and texts between languages go.
+    Texts without a letter and texts between languages go.  If no document has a language, there
+    is nothing to tell them by and all stay.
     """
-    found = language.identify(docs, language.train(docs), output="_lang", score="_score")
+    trees = language.train(docs)
+    if trees.languages == [language.UNKNOWN]:
+        return docs
+    found = language.identify(docs, trees, output="_lang", score="_score")
     kept = found.filter((F.col("_lang") != language.UNKNOWN)
                         & (F.col("_score") >= MIN_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
@@ -58,7 +62,7 @@ def as_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
     Ids are decoded again, and ``round_trip`` says whether that gave back the text.
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    encoded = bpe.round_trip(docs, ranks)
     return encoded.select("doc_id", "lang", "source", "token_ids",
                           F.size("token_ids").cast("long").alias("n_tokens"),
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
