@@ -213,4 +213,4 @@ def test_loads_write_only_changed_facts(spark, tmp_folder, monkeypatch):
                      loaded_at=LOAD_TIME)
         sizes.append([spark.read.parquet(f).count() for f in store.latest().tables["fact_ticket"]])
         assert store.tables()["fact_ticket"].count() == n + 1
-    assert sizes == [[0, 1], [2], [2, 2], [4]]
+    assert sizes == [[1], [1, 2], [3], [3, 2]]

@@ -68,6 +68,8 @@ class WarehouseStore:
 
     def read_table(self, name: str, folders: list[str]) -> DataFrame:
         """One table from its folders, oldest first; a newer fact hides those with its record id."""
+        if not folders:
+            return self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
         parts = [self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f) for f in folders]
         if len(parts) == 1:
             return parts[0]
@@ -107,7 +109,9 @@ class WarehouseStore:
         if not self.exists():
             writer = self.begin()
             for name, df in seed_tables(self.spark).items():
-                writer.write(name, df)
+                if name != "fact_ticket":
+                    writer.write(name, df)
+            writer.folders["fact_ticket"] = []
             writer.commit([])
 
     def fork(self, root: str) -> WarehouseStore:
