@@ -115,9 +115,7 @@ def test_every_rule_and_domain(spark):
     names = ["age", "duration", "delay", "price", "price_usd", "bags"]
     broken = [ticket(str(i), f"f{i}") | {c: v} for i, (c, v) in enumerate(numbers.items())]
     found = rows(validation.check_rules(typed_batch(spark, broken)))
-    # Money text with a minus sign is no amount, so only the plain estimate can be negative.
-    assert found == [(f"f{i}", name, 1) for i, name in enumerate(names) if name != "price"] or \
-        found == [(f"f{i}", name, 1) for i, name in enumerate(names)]
+    assert found == [(f"f{i}", name, 1) for i, name in enumerate(names)]
 
     wide = {c: "x" * (limit + 1) for c, limit in TEXT_LIMITS.items()}
     wide |= {c: "40000" for c in SMALLINT_MEASURES} | {c: "99999999999" for c, _ in PRICE_MEASURES}
