@@ -13,7 +13,6 @@ from tidystar.operators.profiling import row_audit
 from tidystar.operators.validation import require_columns
 from tidystar.plans.warehouse_load import LoadResult, load_batches
 from tidystar.session import materialize
-from tidystar.sources.csv_files import write_csv
 from tidystar.sources.warehouse_store import WarehouseStore
 
 
