@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import os
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidystar.llm.pieces import PieceEncoder, id_lists
-from tidystar.llm.workers import prepare_workers
+from tidystar.llm.workers import kept_tables, prepare_workers
 
 #: Determinised states kept per worker; reaching it empties the table, results stay the same.
 STATE_LIMIT = 100_000
@@ -80,7 +81,8 @@ class Transducer:
         start = (((), None, _ROOT),)
         self._ids = {start: 0}
         self._paths = [start]
-        self._steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # By state * 256 + byte: the next state * 256 and the tokens that the step emits.
+        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _border_holds(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives back exactly these two tokens.
@@ -113,47 +115,47 @@ class Transducer:
         return holds
 
     def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        children, token_at, borders = self._children, self._token_at, self._borders
         paths = []
         for pending, last, node in self._paths[state]:
-            node = self._children[node].get(byte)
+            node = children[node].get(byte)
             if node is None:
                 continue
-            if self._children[node]:
+            if children[node]:
                 paths.append((pending, last, node))
-            token = self._token_at[node]
-            if token is not None and (last is None or self._border_holds(last, token)):
-                paths.append(((*pending, token), token, _ROOT))
-        agreed = paths[0][0]
-        for pending, _, _ in paths:
-            size = 0
-            for a, b in zip(agreed, pending):
-                if a != b:
-                    break
-                size += 1
-            agreed = agreed[:size]
+            token = token_at[node]
+            if token is not None:
+                holds = last is None or borders.get((last, token))
+                if holds is None:
+                    holds = self._border_holds(last, token)
+                if holds:
+                    paths.append(((*pending, token), token, _ROOT))
+        agreed = ()
+        if paths[0][0] and paths[-1][0]:
+            agreed = os.path.commonprefix([pending for pending, _, _ in paths])
+            paths = [(pending[len(agreed):], last, node) for pending, last, node in paths]
         # Open tokens differ in length, so their trie nodes differ and give an order.
-        key = tuple(sorted([(p[len(agreed):], t, n) for p, t, n in paths], key=itemgetter(2)))
-        target = self._ids.get(key)
-        if target is None:
-            target = self._ids[key] = len(self._paths)
+        paths.sort(key=itemgetter(2))
+        key = tuple(paths)
+        target = self._ids.setdefault(key, len(self._paths))
+        if target == len(self._paths):
             self._paths.append(key)
-            self._steps.append({})
-        self._steps[state][byte] = target, agreed
-        return target, agreed
+        step = self._steps[state << 8 | byte] = target << 8, agreed
+        return step
 
     def encode(self, word: bytes) -> list[int]:
         """Token ids of one word, read left to right once."""
         if len(self._paths) > STATE_LIMIT:
             self._reset()
         tokens: list[int] = []
-        state, steps = 0, self._steps
+        state, known = 0, self._steps.get
         for byte in word:
-            step = steps[state].get(byte) or self._determinise(state, byte)
-            state, emitted = step
+            state, emitted = known(state | byte) or self._determinise(state >> 8, byte)
             if emitted:
-                tokens.extend(emitted)
+                tokens += emitted
         if word:
-            tokens.extend(next(p for p, _, node in self._paths[state] if node == _ROOT))
+            # The path at a token border leads to the root, which sorts first.
+            tokens += self._paths[state >> 8][0][0]
         return tokens
 
 
@@ -175,32 +177,22 @@ class StreamingDecoder:
         return rest
 
 
-_encoders: dict[int, PieceEncoder] = {}
-_decoders: dict[int, StreamingDecoder] = {}
-
-
-def _encoder(payload: bytes) -> PieceEncoder:
-    key = hash(payload)
-    if key not in _encoders:
-        transducer = Transducer(parse_ranks(payload))
-        _encoders[key] = PieceEncoder(
-            lambda words: [transducer.encode(word.encode()) for word in words])
-    return _encoders[key]
-
-
-def _decoder(payload: bytes) -> StreamingDecoder:
-    key = hash(payload)
-    if key not in _decoders:
-        _decoders[key] = StreamingDecoder({i: t for t, i in parse_ranks(payload).items()})
-    return _decoders[key]
+def _coders(payload: bytes) -> tuple[PieceEncoder, StreamingDecoder]:
+    """This worker's encoder and decoder for a rank file."""
+    def make() -> tuple[PieceEncoder, StreamingDecoder]:
+        ranks = parse_ranks(payload)
+        transducer = Transducer(ranks)
+        return (PieceEncoder(lambda words: [transducer.encode(w.encode()) for w in words]),
+                StreamingDecoder({i: token for token, i in ranks.items()}))
+    return kept_tables(("ranks", hash(payload)), make)
 
 
 def _ids(batch: pa.RecordBatch, text: str, payload: bytes) -> pa.Array:
-    return id_lists(list(_encoder(payload).encode(batch.column(text))))
+    return id_lists(list(_coders(payload)[0].encode(batch.column(text))))
 
 
 def _texts(ids: pa.Array, payload: bytes) -> pa.Array:
-    decoder = _decoder(payload)
+    _, decoder = _coders(payload)
     values, borders = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
     return pa.array([decoder.feed(values[a:b].tolist()) + decoder.finish()
                      for a, b in zip(borders, borders[1:])], pa.string())

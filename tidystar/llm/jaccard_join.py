@@ -26,7 +26,7 @@ from tidystar.llm.graphs import connected_components
 from tidystar.llm.text_arrays import (
     WHITE_SPACE, byte_table, hash_spans, mix, shingle_hashes, spans, text_slices,
 )
-from tidystar.llm.workers import prepare_workers
+from tidystar.llm.workers import prepare_workers, release_tables
 from tidystar.session import materialize
 
 #: N-grams in more documents than this come last in the order.
@@ -58,6 +58,7 @@ def document_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _common_shingles(rows: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         held, total = [], 0
 
         def flush():
@@ -116,6 +117,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataF
         bit_filter.build(pairs.select("a").union(pairs.select("b"))))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(bit_filter.contains(wanted.value, ids)))
@@ -126,6 +128,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataF
                           pa.list_(pa.int64()))], ["node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in batches:
             left, right = batch.column("left"), batch.column("right")
             keep = []
@@ -174,6 +177,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     common = spark.sparkContext.broadcast(_common_shingles(rows, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in batches:
             out = {"n": [], "key": [], "check": [], "prefix": [], "parity": []}
             for found in document_shingles(batch.column("text"), size):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidystar.llm.text_arrays import text_slices
-from tidystar.llm.workers import prepare_workers
+from tidystar.llm.workers import prepare_workers, release_tables
 from tidystar.session import materialize
 
 ORDER = 3
@@ -54,6 +54,7 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
     prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def merge(parts):
@@ -182,6 +183,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text: str = "text",
                            T.StructField(score, T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         trees = model.value
         for batch in batches:
             names, scores = [], []

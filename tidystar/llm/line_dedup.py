@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidystar.llm.text_arrays import (
     WHITE_SPACE, byte_table, hash_spans, spans, text_slices,
 )
-from tidystar.llm.workers import prepare_workers
+from tidystar.llm.workers import prepare_workers, release_tables
 from tidystar.session import materialize
 
 #: Repeated runs of lines with fewer words stay.
@@ -88,6 +88,7 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     prepare_workers(docs.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in batches:
             runs = [np.unique(x) for *_, x in document_runs(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
@@ -134,6 +135,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                            T.StructField("removed_words", T.LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in batches:
             texts, runs = batch.column(text).to_pylist(), batch.column("_runs")
             counts = [(0, 0)] * len(texts)

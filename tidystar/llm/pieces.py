@@ -17,15 +17,20 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 2 << 20
 #: Memoised strings per worker and generation; forgetting one changes no result.
-MEMO_SIZE = 150_000
+MEMO_SIZE = 250_000
 _split = regex.compile(SPLIT_PATTERN)
 _SPACE = 32
+_WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 #: Second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
 _LATIN_LETTER = np.isin(np.arange(256), [x for x in range(128, 192) if x not in (0x97, 0xB7)])
 _PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"))
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class _Memo(dict):
     """A bounded memo of two generations: what is used again outlives the older one."""
 
@@ -54,9 +59,9 @@ class _Memo(dict):
 class PieceEncoder:
     """Token ids of whole texts from an encoder of single split-pattern matches.
 
-    A space between two characters that are not white space always starts a new match, and so
-    does punctuation after a letter, so texts are cut there.  A single line break is a match.
-    Texts with a space in wider white space are cut by the pattern itself.
+    A space after a character that is not white space always starts a new match, and so does
+    punctuation after a letter, so texts are cut there.  A single line break is a match.
+    Texts with a space after white space beyond ASCII are cut by the pattern itself.
     ``encode_matches`` maps a list of matches to their ids.
     """
 
@@ -68,19 +73,18 @@ class PieceEncoder:
 
     def _learn_matches(self, wanted: Iterable[str]) -> None:
         new = self._matches.recall(list(set(wanted)))
-        self._matches.update(zip(new, [array("i", ids).tobytes()
-                                       for ids in self._encode_matches(new)]))
+        self._matches.update(zip(new, map(_packed, self._encode_matches(new))))
 
     def _learn_pieces(self, pieces: dict[int, str]) -> None:
-        cut = {key: [piece] if piece.removeprefix(" ").isalpha() else _split.findall(piece)
-               for key, piece in pieces.items()}
+        words = {k: piece for k, piece in pieces.items() if piece.removeprefix(" ").isalpha()}
+        # A word is a match of its own, remembered as a piece only.
+        self._pieces.update(zip(words, map(_packed, self._encode_matches(list(words.values())))))
+        cut = {k: _split.findall(piece) for k, piece in pieces.items() if k not in words}
         self._learn_matches(m for matches in cut.values() for m in matches)
-        known = self._matches
         for key, matches in cut.items():
-            ids = known[matches[0]] if len(matches) == 1 else b"".join([known[m] for m in matches])
-            piece = pieces[key]
-            opens, closes = piece[1:2].isspace(), piece[-1:].isspace()
-            self._pieces[key] = (ids, opens, closes) if opens or closes else ids
+            ids = b"".join([self._matches[m] for m in matches])
+            last = pieces[key][-1]
+            self._pieces[key] = (ids,) if last.isspace() and not last.isascii() else ids
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null and empty texts have none."""
@@ -104,9 +108,9 @@ class PieceEncoder:
             raw = data.tobytes()
             self._learn_pieces({k: raw[starts[at[k]]:ends[at[k]]].decode() for k in unknown})
         ids = list(map(self._pieces.__getitem__, keys))
-        opens, closes = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+        closes = np.zeros(len(ids), bool)
         for k in [k for k, x in enumerate(ids) if type(x) is tuple]:
-            ids[k], opens[k], closes[k] = ids[k]
+            ids[k], closes[k] = ids[k][0], True
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         tokens = np.frombuffer(b"".join(ids), np.int32)
         # Copy the ids of each piece, in text order, to their place in the result.
@@ -118,8 +122,7 @@ class PieceEncoder:
         text_starts = np.searchsorted(starts, offsets)
         borders = np.append(0, ends_at)[text_starts]
         result = [values[a:b] for a, b in zip(borders[:-1].tolist(), borders[1:].tolist())]
-        wide = opens[which]
-        wide[:-1] |= closes[which][:-1] & (data[starts[1:]] == _SPACE)
+        wide = closes[which][:-1] & (data[starts[1:]] == _SPACE)
         for row in np.unique(np.searchsorted(text_starts, np.flatnonzero(wide), "right") - 1):
             matches = _split.findall(data[offsets[row]:offsets[row + 1]].tobytes().decode())
             self._learn_matches(matches)
@@ -128,8 +131,9 @@ class PieceEncoder:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Bytes at which a new match surely begins, given that spaces stand alone."""
+    """Bytes at which a new match begins, if no white space beyond ASCII precedes a space."""
     begins = data == _SPACE
+    begins[1:] &= ~_WHITE[data[:-1]]
     letter = _ASCII_LETTER[data]
     letter[1:] |= _LATIN_LETTER[data[1:]] & (data[:-1] == 0xC3)
     begins[1:] |= letter[:-1] & _PUNCTUATION[data[1:]]

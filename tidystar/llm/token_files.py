@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidystar.llm.pieces import PieceEncoder
-from tidystar.llm.workers import prepare_workers
+from tidystar.llm.workers import kept_tables, prepare_workers
 from tidystar.session import materialize, scratch_path
 
 MAGIC = b"TSTK1\n\0\0"
@@ -124,20 +124,17 @@ class TokenFile:
         self._file.close()
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def _encoder(definition: str) -> PieceEncoder:
-    key = hash(definition)
-    if key not in _encoders:
+    """This worker's encoder for a tokenizer definition."""
+    def make() -> PieceEncoder:
         import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
-        _encoders[key] = PieceEncoder(lambda words: [
+        return PieceEncoder(lambda words: [
             x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-    return _encoders[key]
+    return kept_tables(("tokenizer", hash(definition)), make)
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
