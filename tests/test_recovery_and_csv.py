@@ -4,11 +4,13 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.test_load import LOAD_TIME, ticket, typed_batch
 from tidystar import jobs
 from tidystar.plans.csv_landing import load_clean_csv, load_csv_texts
+from tidystar.plans.flights import run_clean_file_load
 from tidystar.plans.recovery import recover_rejected_files
 from tidystar.plans.warehouse_load import load_batches
 from tidystar.schemas import TICKET_COLUMNS
@@ -59,6 +61,17 @@ def test_every_status_of_csv_files(spark, tmp_folder):
     assert tuple(result.counters.first()) == ("a", 2, 2, 0, 2, True)
 
 
+def test_clean_file_without_a_column_is_reported_and_loads_later(spark, tmp_folder):
+    whole = typed_batch(spark, [ticket("1", "a"), ticket("2", "a")]).select(
+        *[F.col(c).cast("string") for c in TICKET_COLUMNS])
+    result = run_clean_file_load(whole.drop("seat"), tmp_folder, "a", LOAD_TIME)
+    assert [tuple(r) for r in result.counters.collect()] == [("a", 2, 0, 0, 0, False)]
+    assert [tuple(r) for r in result.failures.collect()] == [("a", "column:seat", 1)]
+    assert result.version is None and not WarehouseStore(spark, tmp_folder).exists()
+    result = run_clean_file_load(whole, tmp_folder, "a", LOAD_TIME)
+    assert [tuple(r) for r in result.counters.collect()] == [("a", 2, 2, 0, 2, True)]
+
+
 def test_rejected_files_are_recovered_once(spark, tmp_folder):
     rows = [
         ticket("1", "f1", airline="aa"), ticket("2", "f1", age="131"), ticket("3", "f1"),

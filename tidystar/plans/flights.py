@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tidystar.operators.cleaning import clean_tickets
 from tidystar.operators.conform import restore_types
 from tidystar.operators.profiling import row_audit
-from tidystar.operators.validation import require_columns
+from tidystar.operators.validation import missing_columns, require_columns
 from tidystar.plans.warehouse_load import LoadResult, load_batches
 from tidystar.session import materialize
-from tidystar.sources.warehouse_store import WarehouseStore
+from tidystar.sources.warehouse_store import COUNTER_SCHEMA, WarehouseStore
 
 
 def run_ticket_cleaning(raw: DataFrame, report_folder: str | None = None) -> DataFrame:
@@ -74,9 +74,16 @@ def run_clean_file_load(exported: DataFrame, warehouse_root: str, batch_name: st
     """Second entry point: load an already cleaned export (read as text) as one batch.
 
     Nothing is cleaned or de-duplicated; the text is only re-typed, and keys are
-    canonicalised at load as usual.
+    canonicalised at load as usual.  A file without all required columns is reported as not
+    loaded and writes nothing, so it can be loaded under the same name once it is complete.
     """
-    require_columns(exported)
+    if missing := missing_columns(exported.columns):
+        spark = exported.sparkSession
+        return LoadResult(
+            spark.createDataFrame([(batch_name, exported.count(), 0, 0, 0, False)], COUNTER_SCHEMA),
+            spark.createDataFrame([(batch_name, f"column:{name}", 1) for name in missing],
+                                  "extract_file string, check_name string, violations bigint"),
+            None)
     typed = restore_types(exported).withColumn("extract_file", F.lit(batch_name))
     # Written once: validation, the dimensions and the facts all read the typed batch.
     typed = materialize(typed.withColumn("record_id", F.col("record_id").cast("string")),
