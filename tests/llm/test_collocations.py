@@ -75,3 +75,16 @@ def test_trie_finds_all_phrases():
               if (key := tuple(stream[i:i + 3].tolist())) in number]
     positions, found = trie.find(stream)
     assert list(zip(positions.tolist(), found.tolist())) == wanted
+
+
+def test_each_length_is_counted_in_one_pass(spark, monkeypatch):
+    """The passes over the texts depend on the phrase length alone, not on the number of phrases."""
+    passes = []
+    count = module._count_phrases
+    monkeypatch.setattr(module, "_count_phrases",
+                        lambda size, shorter: passes.append(size) or count(size, shorter))
+    monkeypatch.setattr(module, "SHARD_ENTRIES", 5)
+    table = spark.createDataFrame(made_up_docs(), "lang string, text string")
+    phrases, _ = module.frequent_phrases(table, min_count=20)
+    assert phrases.filter("size > 1").count() > 5
+    assert passes == [2, 3, 4, 5]

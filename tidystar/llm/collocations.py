@@ -1,12 +1,11 @@
 """Phrases whose words occur together far more often than their parts alone suggest.
 
 Everything is counted per language.  Texts become streams of the numbers of frequent words, kept
-as a table.  Phrases are then counted length by length: candidates go to every task in a
-double-array trie (:mod:`tidystar.llm.phrase_trie`), numpy advances all positions of the streams
-through it, and the tasks' counts are summed.  A phrase is only a candidate if the phrase without
-its last word is frequent and the task's sums of what follows that phrase reach the threshold, so
-no frequent phrase is missed and candidates never outnumber the words read divided by the
-threshold.  Tries of bounded size are sent one after the other if there are more candidates.
+as a table.  Phrases are then counted length by length with one pass over the streams and one
+shuffle each.  Both parts of a frequent phrase, without its last and without its first word, are
+frequent too, so tasks only count the phrases whose parts are in a bitmap of the frequent phrases
+one word shorter.  The bitmap has a fixed size, lets every frequent phrase through and is the only
+thing sent to the tasks, however many phrases there are.
 """
 
 from __future__ import annotations
@@ -19,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidystar.llm.phrase_trie import PhraseTrie
+from tidystar.llm import bit_filter
 from tidystar.llm.text_arrays import byte_table, hash_spans, mix, spans, text_slices
 from tidystar.llm.workers import prepare_workers
 from tidystar.operators.surrogate import number_rows
 from tidystar.session import materialize
 
-#: Entries of a dictionary or trie that is sent to every task at once.
+#: Entries of a dictionary that is sent to every task at once.
 SHARD_ENTRIES = 1_000_000
 
 _VALUES = byte_table(lower=True)
@@ -108,31 +107,55 @@ def _number_words(dictionary, last: bool):
     return number
 
 
-def _count_phrases(shared, extend: bool):
-    """Tasks' work: (phrase, 0, its occurrences) and, with ``extend``, (phrase, word, occurrences
-    of that word right after the phrase)."""
-    def rows(phrases, words, times):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(phrases, pa.int64()), pa.array(words, pa.int32()), pa.array(times, pa.int64())],
-            names=["phrase", "next", "times"])
+def _phrase_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """One hash per phrase; ``words`` holds the numbers of all first words, second words, ..."""
+    hashes = np.zeros(len(words[0]), np.uint64)
+    for numbers in words:
+        hashes = mix(hashes ^ numbers.astype(np.uint64))
+    return hashes.view(np.int64)
 
+
+def _count_phrases(size: int, shorter):
+    """Tasks' work: the phrases of ``size`` words in a run of texts with their occurrences.
+
+    A phrase is written as the numbers of its words, four bytes each.  ``shorter`` is the bitmap
+    of the frequent phrases that are one word shorter; without it all phrases are counted.
+    """
     def count(batches):
-        trie, names = shared.value
-        total = np.zeros(trie.size, np.int64)
         for batch in batches:
-            stream = np.append(batch["keys"].flatten().to_numpy(), np.zeros(1, np.int32))
-            positions, phrases = trie.find(stream)
-            total += np.bincount(phrases, minlength=trie.size)
-            if extend:
-                following = stream[positions + trie.length].astype(np.int64)
-                pairs, times = np.unique((phrases << 32 | following)[following > 0],
-                                         return_counts=True)
-                yield rows(names[pairs >> 32], pairs & 0xFFFFFFFF, times)
-        seen = np.flatnonzero(total)
-        yield rows(names[seen], np.zeros(len(seen)), total[seen])
+            stream = batch["keys"].flatten().to_numpy().astype(np.int64)
+            at = np.flatnonzero(stream[:max(0, len(stream) - size + 1)])
+            for i in range(1, size):
+                at = at[stream[at + i] > 0]
+            for part in (0, 1) if shorter else ():
+                at = at[bit_filter.contains(shorter.value, _phrase_hashes(
+                    [stream[at + part + i] for i in range(size - 1)]))]
+            if not len(at):
+                continue
+            same = stream[at]
+            for i in range(1, size):
+                _, first, same, times = np.unique(
+                    same << 32 | stream[at + i], return_index=True, return_inverse=True,
+                    return_counts=True)
+            words = np.stack([stream[at[first] + i] for i in range(size)], 1).astype(">i4")
+            ends = np.arange(len(words) + 1, dtype=np.int32) * (4 * size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.Array.from_buffers(pa.binary(), len(words),
+                                       [None, pa.py_buffer(ends), pa.py_buffer(words.tobytes())]),
+                 pa.array(times, pa.int64())], names=["words", "times"])
     return count
 
 
+def _hash_phrases(size: int):
+    """Tasks' work: the hash of every phrase written as in :func:`_count_phrases`."""
+    def hashes(batches):
+        for batch in batches:
+            numbers = np.frombuffer(b"".join(batch["words"].to_pylist()), ">i4").reshape(-1, size)
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_hashes(list(numbers.T)))],
+                                             names=["hash"])
+    return hashes
+
+
 def _frequent_words(counts: DataFrame, min_count: int) -> DataFrame:
     """(lang, phrase, times, key, number): the frequent words, numbered from 1."""
     frequent = counts.filter(F.col("times") >= min_count)
@@ -154,25 +177,6 @@ def _numbered_streams(docs: DataFrame, words: DataFrame, total: int) -> DataFram
     return materialize(streams, "word-streams")
 
 
-def _longer_phrases(streams: DataFrame, phrases: DataFrame, words: int, extend: bool) -> DataFrame:
-    """Counts of ``phrases`` (id, words) and of the words after them, summed over all streams."""
-    spark = streams.sparkSession
-    shards = -(-phrases.count() // SHARD_ENTRIES)
-    found = None
-    for shard in range(shards):
-        part = phrases.filter(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard).select(
-            "id", "words").toPandas()
-        if part.empty:
-            continue
-        trie = PhraseTrie(np.array(part["words"].tolist(), np.int64), words)
-        counts = streams.mapInArrow(
-            _count_phrases(spark.sparkContext.broadcast((trie, part["id"].to_numpy())), extend),
-            "phrase long, next int, times long")
-        found = counts if found is None else found.unionByName(counts)
-    return materialize(found.groupBy("phrase", "next").agg(F.sum("times").alias("times")),
-                       "phrase-counts")
-
-
 def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100
                      ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``max_words`` words that occur ``min_count`` times in a language.
@@ -180,7 +184,8 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100
     Returns (lang, phrase, size, times), phrases with single spaces, and (lang, n) with the
     number of words of each language.
     """
-    prepare_workers(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare_workers(spark)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                        F.coalesce("text", F.lit("")).alias("text"))
     counts = materialize(
@@ -194,24 +199,27 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100
     if not number:
         return result, totals
     streams = _numbered_streams(docs, words, number)
-    level = words.select(F.col("number").alias("id"), "lang", "phrase",
-                         F.array(F.col("number").cast("int")).alias("words"))
-    names = words.select(F.col("number").cast("int").alias("next"), F.col("phrase").alias("word"))
-    for size in range(1, max_words + 1):
-        found = _longer_phrases(streams, level, number, extend=size < max_words)
-        if size > 1:
-            own = found.filter("next = 0").select(F.col("phrase").alias("id"), "times")
-            result = result.unionByName(level.join(own, "id").select(
-                "lang", "phrase", F.lit(size).alias("size"), "times"))
-        longer = found.filter((F.col("next") > 0) & (F.col("times") >= min_count)).select(
-            F.col("phrase").alias("id"), "next")
+    level = words.select(F.unhex(F.lpad(F.hex("number"), 8, "0")).alias("words"), "lang", "phrase")
+    names = level.select(F.col("words").alias("last"), F.col("phrase").alias("word"))
+    shorter = None
+    for size in range(2, max_words + 1):
+        found = (streams.mapInArrow(_count_phrases(size, shorter), "words binary, times long")
+                 .groupBy("words").agg(F.sum("times").alias("times"))
+                 .filter(F.col("times") >= min_count)
+                 .withColumns({"start": F.substring("words", 1, 4 * (size - 1)),
+                               "last": F.substring("words", 4 * size - 3, 4)}))
         level = materialize(
-            level.join(longer, "id").join(names, "next")
-            .select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"),
-                    F.concat("words", F.array("next")).alias("words"),
-                    F.monotonically_increasing_id().alias("id")), "phrases")
+            found.join(level.select(F.col("words").alias("start"), "lang", "phrase"), "start")
+            .join(names, "last")
+            .select("words", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "times"),
+            "phrases")
         if level.isEmpty():
             break
+        result = result.unionByName(level.select(
+            "lang", "phrase", F.lit(size).alias("size"), "times"))
+        if size < max_words:
+            shorter = spark.sparkContext.broadcast(
+                bit_filter.build(level.mapInArrow(_hash_phrases(size), "hash long")))
     return result, totals
 
 
