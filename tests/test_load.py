@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidystar import jobs
+from tidystar.operators import facts
 from tidystar.operators.validation import ValidationError, check_business_key, failed_load_report
 from tidystar.plans.flights import run_flight_etl
 from tidystar.plans.warehouse_load import load_batches
@@ -214,3 +215,18 @@ def test_loads_write_only_changed_facts(spark, tmp_folder, monkeypatch):
         sizes.append([spark.read.parquet(f).count() for f in store.latest().tables["fact_ticket"]])
         assert store.tables()["fact_ticket"].count() == n + 1
     assert sizes == [[1], [1, 2], [3], [3, 2]]
+
+
+def test_facts_are_keyed_on_narrow_rows(spark, tmp_folder, monkeypatch):
+    """Only ids and keys are stored and sorted to number new facts, never the whole rows."""
+    seen = []
+    for name in ("materialize", "number_rows"):
+        step = getattr(facts, name)
+        monkeypatch.setattr(facts, name, lambda df, *args, step=step: (
+            seen.append(df.columns) or step(df, *args)))
+    store = WarehouseStore(spark, tmp_folder + "/wh")
+    load_batches(store, typed_batch(spark, [ticket("1", "f1"), ticket("1", "f2", delay="5"),
+                                            ticket("2", "f2")]), loaded_at=LOAD_TIME)
+    assert seen and all(len(columns) <= 4 for columns in seen)
+    assert {(r.record_id, r.ticket_key, r.delay_min)
+            for r in store.tables()["fact_ticket"].collect()} == {(1, 1, 5), (2, 2, 0)}
