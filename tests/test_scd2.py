@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidystar.functions.keys import OPEN_END
+from tidystar.operators import scd2
 from tidystar.operators.dimensions import seed_tables
 from tidystar.operators.scd2 import OBSERVED, fold_partition, merge_history
 
@@ -155,3 +156,18 @@ def test_ranges_of_a_large_passenger_equal_one_fold(spark):
             ranged, ranged_links = merge_history(ranged, obs, range_rows=15)
             assert history_rows(ranged) == history_rows(whole)
             assert sorted(map(tuple, ranged_links.collect())) == sorted(map(tuple, links.collect()))
+
+
+def test_rounds_do_not_grow_with_the_number_of_ranges(spark, monkeypatch):
+    """Thirty ranges, one day after the other, settle as fast as a few do."""
+    rounds = []
+    fold = scd2._fold
+    monkeypatch.setattr(scd2, "_fold", lambda rows, name: rounds.append(name) or fold(rows, name))
+    rows = [(f"f{day:02d}", "GRP", dt.datetime(2024, 1, 1, hour) + dt.timedelta(days=day),
+             *(A, B, C)[(2 * day + hour) % 3]) for day in range(30) for hour in range(3)]
+    obs = spark.createDataFrame(rows, "batch string, passenger_id string, t timestamp_ntz, "
+                                      "gender string, age smallint, nationality string")
+    dim, _ = merge_history(seed_tables(spark)["dim_passenger"], obs, range_rows=3)
+    # Each day but the first begins with the attributes that the day before ended with.
+    assert dim.filter("passenger_id = 'GRP'").count() == 61
+    assert len(rounds) <= 3
