@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pytest
+from pyspark.sql import functions as F
 
 from tidystar.llm import (
     bpe, decontaminate, jaccard_join, language, line_dedup, line_quality, quality_neighbours,
@@ -100,6 +101,18 @@ def test_similar_documents_equal_brute_force(docs):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_groups_that_share_many_ngrams_are_paired_once(spark):
+    prefixes = {1: range(16), 2: range(16), 3: [*range(100, 112), *range(12, 16)]}
+    entries = spark.createDataFrame(
+        [(gram, lead, 100, pos, list(prefix)[:jaccard_join.HEAD], lead, lead)
+         for lead, prefix in prefixes.items() for pos, gram in enumerate(prefix)],
+        "shingle long, lead long, n long, pos int, head array<long>, low long, high long")
+    unknown = {f"parity{k}": F.lit(None).cast("long") for k in range(jaccard_join.PARITY_BITS // 64)}
+    pairs = jaccard_join._group_pairs(entries.withColumns(unknown), 85).collect()
+    # The third set shares its first n-gram with the others too late to reach 85 percent.
+    assert [tuple(pair) for pair in pairs] == [(1, 2)]
+
+
 def test_repeated_passage_leaves_the_later_document(docs):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got[0].text == sentence(1, 200) and got[1].text == ""

@@ -36,6 +36,8 @@ PARTNER_ROUNDS = 1
 #: Documents are counted for the quarter of n-grams with the lowest hashes, which is where
 #: the prefixes lie.
 _COUNTED = np.uint64(1 << 62)
+#: First prefix n-grams by which a pair of groups is known to share an earlier n-gram.
+HEAD = 8
 #: Size of the bitmap that holds, per hash bucket, whether a set has an odd number of n-grams.
 PARITY_BITS = 512
 _TABLE = byte_table(lower=True)
@@ -144,6 +146,32 @@ def _linked(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataF
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
+def _first_shared(percent: int) -> Column:
+    """False if two entries of an n-gram rule out a link by their positions, or share an earlier one.
+
+    All n-grams that two sets share stand at or after the first one in both.  So the first one alone
+    must leave room for enough others, and the later ones need not give the pair again.
+    """
+    most = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
+    earlier = F.arrays_overlap(F.slice("head_a", F.lit(1), F.col("pos_a")),
+                               F.slice("head_b", F.lit(1), F.col("pos_b")))
+    return (most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))) & ~earlier
+
+
+def _group_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs (lead_a, lead_b) of groups in different classes that share an n-gram and may link.
+
+    A pair comes once for its first shared n-gram, and again only if that is not in both heads.
+    """
+    entries = entries.withColumnRenamed("shingle", "gram")
+    return (_suffixed(entries, "_a")
+            .join(_suffixed(entries, "_b"),
+                  (F.col("gram_a") == F.col("gram_b")) & (F.col("lead_a") < F.col("lead_b"))
+                  & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b"))
+                  & _size_fits("n_a", "n_b", percent) & _may_link(percent) & _first_shared(percent))
+            .select("lead_a", "lead_b"))
+
+
 def _partners(entries: DataFrame, attempt: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of every lead with one random lead per n-gram and band of sizes.
 
@@ -215,7 +243,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                                   F.when(F.col("node") == F.col("lead"), F.col("prefix"))
                                   .alias("prefix")),
                           "members")
-    entries = members.filter("node = lead").select("lead", "n", F.explode("prefix").alias("shingle"))
+    entries = members.filter("node = lead").select("lead", "n",
+                                                   F.posexplode("prefix").alias("pos", "shingle"))
     shared = entries.groupBy("shingle").agg(F.min("lead").alias("first"), F.max("lead").alias("last")) \
         .filter("last > first").select("shingle")
     entries = materialize(entries.join(shared, "shingle", "left_semi"), "prefix-entries")
@@ -238,7 +267,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                                      F.coalesce("component", "node").alias("component")), "classes")
         spread = placed.groupBy("lead").agg(F.min("component").alias("low"),
                                             F.max("component").alias("high"))
-        entries = entries.select("shingle", "lead", "n").join(spread, "lead")
+        entries = entries.select("shingle", "lead", "n", "pos").join(spread, "lead")
         still_open = entries.groupBy("shingle").agg(
             F.min("low").alias("l"), F.max("high").alias("h")).filter("l < h").select("shingle")
         entries = materialize(entries.join(still_open, "shingle", "left_semi"), "open-entries")
@@ -247,14 +276,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     # The parities of two sets differ in no more bits than the sets differ in n-grams.
     alone = placed.groupBy("lead").agg(F.count("*").alias("size")).filter("size = 1").select("lead")
     parities = placed.join(alone, "lead").select("lead", "parity")
-    entries = entries.join(parities, "lead", "left").select(
-        "shingle", "lead", "n", "low", "high", *_parity_columns())
-    group_pairs = (_suffixed(entries.withColumnRenamed("shingle", "gram"), "_a")
-                   .join(_suffixed(entries.withColumnRenamed("shingle", "gram"), "_b"),
-                         (F.col("gram_a") == F.col("gram_b")) & (F.col("lead_a") < F.col("lead_b"))
-                         & _size_fits("n_a", "n_b", percent) & _may_link(percent)
-                         & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b")))
-                   .select("lead_a", "lead_b").distinct()
+    heads = members.filter("node = lead").select("lead", F.slice("prefix", 1, HEAD).alias("head"))
+    entries = entries.join(heads.join(parities, "lead", "left"), "lead").select(
+        "shingle", "lead", "n", "pos", "head", "low", "high", *_parity_columns())
+    group_pairs = (_group_pairs(entries, percent).distinct()
                    .union(spread.filter("low < high").select("lead", "lead")))
     member = placed.select("lead", "node", "n", "component", *_parity_columns())
     pairs = materialize(
