@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidystar import jobs
-from tidystar.operators import profiling
-from tidystar.operators.cleaning import clean_customers, clean_tickets
+from tidystar.operators import cleaning, profiling
+from tidystar.operators.cleaning import (
+    clean_customers, clean_tickets, drop_stored_duplicates,
+)
 from tidystar.schemas import CUSTOMER_COLUMNS
 from tidystar.sources.csv_files import read_csv_strings, write_csv
 from tidystar.sources.landing import apply_null_tokens
@@ -83,3 +85,21 @@ def test_ticket_cleaning_keeps_resent_rows(spark):
     assert resent.filter("n > 1").count() > 0
     assert dict(cleaned.dtypes)["departure_datetime"] == "timestamp_ntz"
     assert dict(cleaned.dtypes)["passenger_age"] == "double"
+
+
+def test_stored_duplicates_are_dropped_without_shuffling_all_rows(spark, monkeypatch):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, None, None), (1, None, None), (None, "1", 2.0),
+            (2, "b", 1.0), (None, None, None)]
+    df = spark.createDataFrame(rows, "id int, name string, amount double")
+    expected = sorted(map(str, [(1, "a", 0.0), (1, None, None), *rows[4:]]))
+
+    def values(result):
+        return sorted(str((r.id, r.name, r.amount and r.amount + 0.0)).replace("-0.0", "0.0")
+                      for r in result.collect())
+
+    kept = drop_stored_duplicates(df)
+    assert values(kept) == expected
+    once = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in once and once.count("Aggregate") == 1
+    monkeypatch.setattr(cleaning, "MAX_REPEATED_DIGESTS", 0)
+    assert values(drop_stored_duplicates(df)) == expected
