@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidystar import jobs
 from tidystar.operators import facts
+from tidystar.operators.conform import prepare_load_rows
 from tidystar.operators.validation import ValidationError, check_business_key, failed_load_report
 from tidystar.plans.flights import run_flight_etl
 from tidystar.plans.warehouse_load import load_batches
@@ -230,3 +231,17 @@ def test_facts_are_keyed_on_narrow_rows(spark, tmp_folder, monkeypatch):
     assert seen and all(len(columns) <= 4 for columns in seen)
     assert {(r.record_id, r.ticket_key, r.delay_min)
             for r in store.tables()["fact_ticket"].collect()} == {(1, 1, 5), (2, 2, 0)}
+
+
+def test_facts_are_shuffled_without_natural_keys(spark, tmp_folder):
+    store = WarehouseStore(spark, tmp_folder + "/wh")
+    rows = prepare_load_rows(typed_batch(spark, [ticket("1", "f1"), ticket("2", "f1")]))
+    dims = store.tables()
+    links = spark.createDataFrame(
+        [], "batch string, passenger_id string, t_s bigint, passenger_key bigint")
+    plan = facts.upsert_facts(dims["fact_ticket"], rows, dims, links, LOAD_TIME) \
+        ._jdf.queryExecution().optimizedPlan()
+    windows = [line for line in plan.toString().splitlines() if "Window [lead(batch" in line]
+    assert len(windows) == 1
+    below = plan.toString().split(windows[0])[1].splitlines()[1]
+    assert "airline_key" in below and "airline_code" not in below and "cabin_class" not in below
